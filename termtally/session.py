@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, checkpoints and stream state below
-    it, so every executor sees them and a lost executor loses nothing.  The
-    setting must be made by whoever starts the session.
+    it, so every executor sees them and a lost executor loses nothing.  On a
+    cluster the setting must be made by whoever starts the session.  A
+    single-machine session (``local`` master) without the setting gets a
+    fresh temporary folder, recorded in the session so later jobs share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that all executors can reach")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ...) that all executors can reach")
+        path = tempfile.mkdtemp(prefix="termtally-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
