@@ -197,3 +197,11 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
     small whatever the input size.
     """
     write_lines(refuse_problems(lines.orderBy("semester"), "report").coalesce(1), path)
+
+
+def write_report_setting_aside(lines: DataFrame, path: str, rejected_path: str) -> None:
+    """Write the report lines that can be read back exactly, in semester byte
+    order, and set the others aside as Parquet with the reason."""
+    write_lines(lines.where(F.col("problem").isNull()).orderBy("semester").coalesce(1), path)
+    (lines.where(F.col("problem").isNotNull())
+          .write.mode("errorifexists").parquet(rejected_path))
