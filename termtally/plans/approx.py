@@ -56,9 +56,8 @@ def approx_heavy_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     back, a table of one row per semester.
     """
     totals = stages.course_totals(stages.class_section_records(spark, data_dir))
-    semester_total = (totals.where(F.col("total_enrolled") > 0)
-                            .groupBy("semester")
-                            .agg(F.sum("total_enrolled").alias("_t")))
+    positive = F.when(F.col("total_enrolled") > 0, F.col("total_enrolled")).otherwise(F.lit(0))
+    semester_total = totals.groupBy("semester").agg(F.sum(positive).alias("_t"))
     return (totals.join(semester_total, "semester")
                   .where(F.col("total_enrolled") >= F.lit(HEAVY_SHARE) * F.col("_t"))
                   .select("semester", "course", F.col("total_enrolled").alias("total_estimate")))
