@@ -63,9 +63,8 @@ def count_of(c: Column | str) -> Column:
 
 
 def _without_trailing_commas(line: Column | str) -> Column:
-    # \z, not $: Java's $ also matches before a final line terminator, which
-    # would strip commas that are followed by a carriage return.
-    return F.regexp_replace(_col(line), r",+\z", "")
+    # Only commas at the very end go: a line ending in ",,\r" keeps them.
+    return F.rtrim(_col(line), F.lit(","))
 
 
 def split_fields(line: Column | str) -> Column:

@@ -34,11 +34,21 @@ def with_field_count(lines: DataFrame) -> DataFrame:
     return lines.withColumn("field_count", field_count("line"))
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` array of every line, computed once per line.
+
+    The array comes out of a one-row generator rather than a projection:
+    Catalyst inlines projected expressions into the filters it pushes below
+    them, which would split each line again for every later predicate on a
+    field (width, location, counts).  Predicates cannot be pushed below a
+    generator's output, so the split runs once.
+    """
+    return lines.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
+
+
 def well_formed_rows(lines: DataFrame, width: int) -> DataFrame:
     """Keep lines of exactly ``width`` fields and add their ``fields`` array."""
-    fields = split_fields("line")
-    return (lines.withColumn("fields", fields)
-                 .where(F.size("fields") == width))
+    return with_fields(lines).where(F.size("fields") == width)
 
 
 def class_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
