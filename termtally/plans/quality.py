@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.functions.rules import is_located, is_scheduled
-from termtally.functions.text import count_of, field, split_fields
+from termtally.functions.text import compacted, count_of, field, split_fields
 from termtally.plans import duckdb_rules as q
 from termtally.session import new_work_dir
 from termtally.sources import exports, tables
@@ -83,6 +83,20 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.floor(gap / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int").alias("days_late")))
 
 
+def semester_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw semester texts that compact to the same semester key, with the
+    number of class sections under each key."""
+    rows = (tables.class_sections(spark, data_dir)
+            .where(F.col("semester").isNotNull())
+            .select(compacted("semester").alias("semester_key"), "semester"))
+    return (rows.groupBy("semester_key")
+                .agg(F.sort_array(F.collect_set("semester")).alias("spellings"),
+                     F.count(F.lit(1)).alias("sections"))
+                .where(F.size("spellings") >= 2)
+                .select("semester_key", F.size("spellings").cast("long").alias("spelling_count"),
+                        "sections"))
+
+
 _CLASS_FIELDS = f"(SELECT *, {q.fields('line')} AS f FROM class_lines)"
 
 MALFORMED_LINE_QUARANTINE_SQL = (
@@ -111,3 +125,9 @@ LATE_CORRECTIONS_SQL = (
     "SELECT *, min(received_at) OVER (PARTITION BY semester) AS first FROM ("
     f"{q.class_records(extra=', received_at')})) "
     f"WHERE epoch_us(received_at) - epoch_us(first) > {LATE_AFTER_SECONDS * 1_000_000}")
+
+SEMESTER_SPELLING_VARIANTS_SQL = (
+    "SELECT semester_key, CAST(count(DISTINCT semester) AS BIGINT) AS spelling_count, "
+    "CAST(count(*) AS BIGINT) AS sections FROM ("
+    f"SELECT {q.compact('semester')} AS semester_key, semester FROM class_sections "
+    "WHERE semester IS NOT NULL) GROUP BY 1 HAVING count(DISTINCT semester) >= 2")
