@@ -203,7 +203,7 @@ def cross_feed_room_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         return (df.select(compacted("semester").alias("semester"), room_of("location").alias("room"))
                   .where(F.col("semester").isNotNull() & (F.col("room") != "")))
     dept = rooms(located_department_rows(tables.department_sections(spark, data_dir))).distinct()
-    used = rooms(located_sections(tables.class_sections(spark, data_dir)))
+    used = rooms(located_sections(tables.class_sections(spark, data_dir))).distinct()
     return dept.join(used, ["semester", "room"], "left_anti")
 
 
