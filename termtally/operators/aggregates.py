@@ -94,3 +94,19 @@ def count_in_band(df: DataFrame, by: str, measure: str, low: int = 100,
     m = F.col(measure)
     return (df.groupBy(by)
               .agg(F.count_if((m > low) & (m < high)).alias(out)))
+
+
+def list_per_group(df: DataFrame, by: str, entry: Column, order: list[Column],
+                   sep: str = "|", trailing: bool = False, out: str = "entries") -> DataFrame:
+    """Join each group's entries into one string, in ``order``.
+
+    Meant for the selected rows of a report (a few per group): the entries
+    of one group are gathered into one row.
+    """
+    keyed = df.select(by, F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                                   entry.alias("_e")).alias("_x"))
+    grouped = keyed.groupBy(by).agg(F.sort_array(F.collect_list("_x")).alias("_xs"))
+    joined = F.array_join(F.transform("_xs", lambda x: x["_e"]), sep)
+    if trailing:
+        joined = F.concat(joined, F.lit(sep))
+    return grouped.select(by, joined.alias(out))

@@ -54,6 +54,12 @@ def top_k_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[Colu
               .withColumn(rank_col, F.col(rank_col).cast(rank_type)))
 
 
+def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Order rows by the bytes of a text key (Spark compares strings as UTF-8
+    bytes, which is code point order); used only where output is written."""
+    return df.orderBy(*_names(key))
+
+
 def dense_rank_per_group(df: DataFrame, by: str | Sequence[str], measure: str,
                          rank_col: str = "rank", ascending: bool = True) -> DataFrame:
     """Dense rank of ``measure`` within each group, without a window over the

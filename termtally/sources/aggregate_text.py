@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtally.functions.text import count_of
+from termtally.operators.aggregates import list_per_group
+from termtally.operators.ranking import sort_by_key
 
 TAB = "\t"
 LINE_BREAK = r"[\n\r\x0B\f\x{85}\x{2028}\x{2029}]"
@@ -79,6 +81,15 @@ def read_aggregate(saved: DataFrame) -> DataFrame:
                         entity.alias("entity"), "value"))
 
 
+def saved_lines_from_text(spark, path: str, layout: Layout) -> DataFrame:
+    """Text files written by :func:`write_aggregate` as saved-aggregate rows
+    (``line_id``, ``layout``, ``line``), ready for :func:`read_aggregate` or
+    the resume jobs."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(layout.name).alias("layout"), F.col("value").alias("line"))
+
+
 def saved_layout(saved: DataFrame, layout: Layout) -> DataFrame:
     """Parsed lines of one layout."""
     return read_aggregate(saved.where(F.col("layout") == layout.name))
@@ -174,19 +185,13 @@ def report_lines(entries: DataFrame, order: list[Column], entry: Column,
     Each semester's entries are gathered in one row; they are the winners
     of a report (a handful per semester), not raw data.
     """
-    keyed = entries.select(
-        "semester",
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], entry.alias("_e")).alias("_x"),
-        _report_problem(*check).alias("_bad"))
-    grouped = keyed.groupBy("semester").agg(
-        F.sort_array(F.collect_list("_x")).alias("_xs"), F.max("_bad").alias("_bad"))
-    joined = F.array_join(F.transform("_xs", lambda x: x["_e"]), "|")
-    if trailing:
-        joined = F.concat(joined, F.lit("|"))
+    listed = list_per_group(entries, "semester", entry, order, "|", trailing, "_joined")
+    flagged = (entries.groupBy("semester")
+                      .agg(F.max(_report_problem(*check)).alias("_bad")))
     bad = F.col("_bad") | _has_break(F.col("semester"))
-    return grouped.select(
+    return listed.join(flagged, "semester").select(
         "semester",
-        F.concat(F.col("semester"), F.lit(TAB), joined).alias("line"),
+        F.concat(F.col("semester"), F.lit(TAB), F.col("_joined")).alias("line"),
         F.when(bad, F.lit("value holds a tab, '|' or line break")).alias("problem"))
 
 
@@ -196,12 +201,12 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
     A report has one line per semester, so the single ordered file stays
     small whatever the input size.
     """
-    write_lines(refuse_problems(lines.orderBy("semester"), "report").coalesce(1), path)
+    write_lines(refuse_problems(sort_by_key(lines, "semester"), "report").coalesce(1), path)
 
 
 def write_report_setting_aside(lines: DataFrame, path: str, rejected_path: str) -> None:
     """Write the report lines that can be read back exactly, in semester byte
     order, and set the others aside as Parquet with the reason."""
-    write_lines(lines.where(F.col("problem").isNull()).orderBy("semester").coalesce(1), path)
+    write_lines(sort_by_key(lines.where(F.col("problem").isNull()), "semester").coalesce(1), path)
     (lines.where(F.col("problem").isNotNull())
           .write.mode("errorifexists").parquet(rejected_path))

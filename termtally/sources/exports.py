@@ -113,3 +113,13 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
                     F.col("_metadata.file_name").alias("source_file"),
                     F.col("_metadata.file_modification_time").alias("received_at"),
                     F.col("value").alias("line")))
+
+
+def read_class_schedule_text(spark: SparkSession, path: str) -> DataFrame:
+    """Class records straight from export text files (one line per record)."""
+    return read_class_schedule(lines_from_text(spark, path))
+
+
+def read_department_schedule_text(spark: SparkSession, path: str) -> DataFrame:
+    """Department records straight from export text files."""
+    return read_department_schedule(lines_from_text(spark, path))

@@ -97,3 +97,38 @@ def test_write_report_job_keeps_semester_order(spark, sf001):
     semesters = [line.split("\t")[0] for line in lines]
     assert semesters == sorted(semesters, key=lambda s: s.encode("utf-8"))
     assert all(line.endswith("|") for line in lines)
+
+
+def test_report_from_saved_text_equals_direct(spark, sf001):
+    from termtally.plans import report_jobs, stages
+
+    out = _new_path("job")
+    direct = sorted(map(tuple, report_jobs.popular_course_report(spark, sf001, out).collect()))
+    saved = text.saved_lines_from_text(spark, out + "/first_level", text.COURSE_TOTALS)
+    resumed = sorted(map(tuple, stages.most_popular(resume.saved_course_totals(saved)).collect()))
+    assert direct == resumed
+
+
+@pytest.mark.parametrize("layout,build,restore", [
+    (text.BUILDING_DAYS, "building_day_sets", resume.saved_building_days),
+    (text.BUILDING_CAPACITY, "building_capacity_totals", resume.saved_building_capacity),
+    (text.WEEKDAY_COUNTS, "weekday_counts", resume.saved_weekday_counts),
+])
+def test_layout_round_trips(spark, sf001, layout, build, restore):
+    from termtally.plans import stages
+    typed = getattr(stages, build)(stages.class_section_records(spark, sf001))
+    path = _new_path(layout.name)
+    text.write_aggregate(typed, path, layout)
+    back = restore(text.saved_lines_from_text(spark, path, layout))
+    expected = typed.select(*back.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_text_scan_of_raw_export(spark):
+    from termtally.sources import exports
+    from tests.fixtures import CLASS_LINES
+    path = _new_path("export.csv")
+    with open(path, "w") as f:
+        f.write("\n".join(CLASS_LINES) + "\n")
+    records = exports.read_class_schedule_text(spark, path)
+    assert records.count() == 11
