@@ -59,14 +59,25 @@ def class_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line texts sent under two or more distinct line ids."""
+    """Line texts sent under two or more distinct line ids.
+
+    Three hash aggregations, each with a map-side partial step: per
+    (line, file, line_id) to collapse twice-loaded copies, per (line, file),
+    then per line.  A very common text (an empty line, a header) is spread
+    over many tasks by the first two keys, and distinct counts need no row
+    expansion because a line id belongs to one file.
+    """
     lines = tables.class_lines(spark, data_dir)
-    return (lines.groupBy("line")
-                 .agg(F.count_distinct("line_id").alias("copies"),
-                      F.count_distinct("source_file").alias("files"),
-                      F.min("received_at").alias("first_received"),
-                      F.max("received_at").alias("last_received"))
-                 .where(F.col("copies") >= 2))
+    per_id = (lines.groupBy("line", "source_file", "line_id")
+                   .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last")))
+    per_file = (per_id.groupBy("line", "source_file")
+                      .agg(F.count(F.lit(1)).alias("_ids"), F.min("_first").alias("_first"),
+                           F.max("_last").alias("_last")))
+    return (per_file.groupBy("line")
+                    .agg(F.sum("_ids").alias("copies"), F.count(F.lit(1)).alias("files"),
+                         F.min("_first").alias("first_received"),
+                         F.max("_last").alias("last_received"))
+                    .where(F.col("copies") >= 2))
 
 
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
