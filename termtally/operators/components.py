@@ -7,12 +7,13 @@ thousands of members costs thousands of edges, not millions of pairs.
 
 Each round sends every member's label to its hubs (a hub takes the smallest
 label among its members) and back (a member takes the smallest label among
-its hubs).  A round is two hash aggregations with map-side partial minima,
-so a hot hub or member is collapsed before the shuffle.  Labels only
-decrease; the loop stops when a round changes none.  The number of rounds
-grows with the longest shortest path inside a component.  Every round's
-labels are checkpointed to the shared folder, which cuts the lineage so a
-lost executor recomputes at most one round.
+its hubs), then lets every member jump to its label's label (labels are
+members, so a chain of labels is shortened by half each round).  A round
+is hash aggregations with map-side partial minima, so a hot hub or member is
+collapsed before the shuffle, and joins on member ids.  Labels only
+decrease; the loop stops when a round changes none.  Every round's labels
+are checkpointed to the shared folder, which cuts the lineage so a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -39,9 +40,14 @@ def bipartite_components(edges: DataFrame, member: str, hub: list[str],
                            .groupBy(*hub).agg(F.min("label").alias("hub_label")))
         offered = (links.join(hub_labels, hub)
                         .groupBy("m").agg(F.min("hub_label").alias("offered")))
-        updated = (labels.join(offered, "m", "left")
-                         .select("m", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                                 (F.col("offered") < F.col("label")).alias("_changed")))
+        stepped = (labels.join(offered, "m", "left")
+                         .select("m", F.col("label").alias("_old"),
+                                 F.least("label", F.coalesce("offered", "label")).alias("label")))
+        parents = stepped.select(F.col("m").alias("label"), F.col("label").alias("_parent"))
+        updated = (stepped.join(parents, "label", "left")
+                          .select("m", F.least("label", F.coalesce("_parent", "label")).alias("label"),
+                                  "_old"))
+        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
         updated = updated.checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
