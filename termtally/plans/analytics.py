@@ -207,7 +207,7 @@ def cross_feed_room_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return dept.join(used, ["semester", "room"], "left_anti")
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- check SQL ----------------------------------------------------------------
 
 _TOTALS = q.course_totals(q.TYPED_SECTIONS)
 _CAPACITY = q.capacity_totals(q.TYPED_SECTIONS)

@@ -1,6 +1,6 @@
 """The cleaning rules written as DuckDB SQL expressions.
 
-They build the reference SQL kept beside each job, which the tests run in
+They build the check SQL kept beside each job, which the tests run in
 DuckDB over the same tables to check the Spark results.  Each helper takes
 an SQL expression and returns an SQL expression.
 """

@@ -124,7 +124,7 @@ def course_totals_catch_up(spark: SparkSession, data_dir: str, out: str | None =
     return typed
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- check SQL ----------------------------------------------------------------
 
 def _saved_parts(layout: str) -> str:
     """(semester, entity, value) of saved lines of one layout."""

@@ -1,4 +1,7 @@
-"""Room-sharing components against a brute-force union-find."""
+"""Room-sharing components against a brute-force union-find.
+
+Departments and rooms are made-up names generated for the tests.
+"""
 
 import random
 

@@ -1,4 +1,5 @@
-"""Column rules on hand-written values, including odd ones."""
+"""Column rules on hand-written values, including odd ones (all made up for
+the tests)."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Saved-aggregate and report text layouts: round trips, order and refusals."""
+"""Saved-aggregate and report text layouts: round trips, order and refusals.
+
+The semesters, courses, buildings and rooms below are made up for the tests.
+"""
 
 import os
 import tempfile
