@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from termtally.plans import duckdb_rules as q
-from termtally.session import new_work_dir
+from termtally.session import ensure_checkpoint_dir, new_work_dir
 from termtally.sources import exports, tables
 
 CLASS_RECORD_COLUMNS = ["line_id", "source_file", "received_at", "semester", "location",
@@ -53,6 +53,11 @@ def land_export(spark: SparkSession, lines: DataFrame, target: str,
     # when one export file holds a large share of all lines.
     todo = (todo.repartitionByRange("source_file", "line_id")
                 .dropDuplicates(["source_file", "line_id"]))
+    # Records, quarantine and the file list all read the deduplicated lines:
+    # checkpoint them once to the shared folder instead of scanning and
+    # shuffling the export three times.
+    ensure_checkpoint_dir(spark)
+    todo = todo.checkpoint()
     records = parse(todo, keep=("line_id", "source_file", "received_at"))
     quarantine = exports.malformed_lines(todo, width, feed)
     for df, name in ((records, "records"), (quarantine, "quarantine")):
