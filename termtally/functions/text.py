@@ -17,6 +17,9 @@ ASCII_CONTROLS_AND_SPACE = "".join(chr(code) for code in range(0x21))
 # building code: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = " \t\n\u000b\f\r"
 
+# A run of those six characters.
+_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
+
 # A building code: the leading run of characters other than those six.
 _BUILDING_PATTERN = r"^[^ \t\n\x0B\f\r]*"
 
@@ -38,7 +41,7 @@ def compacted(c: Column | str) -> Column:
 
     Other characters, the non-breaking space included, are kept, as is case.
     """
-    return F.translate(_col(c), WHITESPACE, "")
+    return F.regexp_replace(_col(c), _WHITESPACE_RUN, "")
 
 
 def building_of(location: Column | str) -> Column:
