@@ -90,6 +90,12 @@ def saved_lines_from_text(spark, path: str, layout: Layout) -> DataFrame:
         F.lit(layout.name).alias("layout"), F.col("value").alias("line"))
 
 
+def read_aggregate_file(spark, path: str, layout: Layout) -> DataFrame:
+    """Parse first-level aggregate text files of one layout into
+    (line_id, layout, semester, entity, value)."""
+    return read_aggregate(saved_lines_from_text(spark, path, layout))
+
+
 def saved_layout(saved: DataFrame, layout: Layout) -> DataFrame:
     """Parsed lines of one layout."""
     return read_aggregate(saved.where(F.col("layout") == layout.name))

@@ -77,3 +77,38 @@ def test_winners_are_group_extremes(spark, sf001):
     for row in top:
         seen.setdefault(row.semester, []).append(row.day)
     assert all(len(v) == len(set(v)) for v in seen.values())
+
+
+def expected_count(v):
+    """The count rule written out plainly."""
+    if v is None:
+        return None
+    s = _strip(v)
+    body = s[1:] if s[:1] in "+-" else s
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    n = int(s)
+    return n if -2**31 <= n < 2**31 else None
+
+
+def expected_field_count(line):
+    return len(line.rstrip(",").split(","))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+- \t\r.a", max_size=12),
+                          st.integers(-2**33, 2**33).map(str)), min_size=1, max_size=40))
+def test_count_matches_rule(spark, values):
+    from termtally.functions.text import count_of
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r.c for r in df.select("i", count_of("v").alias("c")).orderBy("i").collect()]
+    assert got == [expected_count(v) for v in values]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet='ab,"\r ', max_size=12), min_size=1, max_size=40))
+def test_field_count_matches_rule(spark, lines):
+    from termtally.functions.text import field_count
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = [r.c for r in df.select("i", field_count("v").alias("c")).orderBy("i").collect()]
+    assert got == [expected_field_count(v) for v in lines]
