@@ -191,10 +191,10 @@ def building_capacity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each semester's meetings that falls on each weekday."""
     counts = stages.weekday_counts(_records(spark, data_dir))
-    per_semester = counts.groupBy("semester").agg(F.sum("meetings").alias("_all"))
-    return (counts.join(per_semester, "semester")
-                  .select("semester", "day", "meetings",
-                          (F.col("meetings") / F.col("_all")).cast("double").alias("share")))
+    # A semester's window holds one row per distinct day character.
+    all_days = F.sum("meetings").over(Window.partitionBy("semester"))
+    return counts.select("semester", "day", "meetings",
+                         (F.col("meetings") / all_days).cast("double").alias("share"))
 
 
 def cross_feed_room_gap(spark: SparkSession, data_dir: str) -> DataFrame:
