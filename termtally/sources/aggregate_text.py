@@ -194,7 +194,7 @@ def report_lines(entries: DataFrame, order: list[Column], entry: Column,
     listed = list_per_group(entries, "semester", entry, order, "|", trailing, "_joined")
     flagged = (entries.groupBy("semester")
                       .agg(F.max(_report_problem(*check)).alias("_bad")))
-    bad = F.col("_bad") | _has_break(F.col("semester"))
+    bad = F.col("_bad") | _report_problem(F.col("semester"))
     return listed.join(flagged, "semester").select(
         "semester",
         F.concat(F.col("semester"), F.lit(TAB), F.col("_joined")).alias("line"),

@@ -135,3 +135,10 @@ def test_text_scan_of_raw_export(spark):
         f.write("\n".join(CLASS_LINES) + "\n")
     records = exports.read_class_schedule_text(spark, path)
     assert records.count() == 11
+
+
+def test_report_refuses_pipe_in_semester(spark):
+    report = spark.createDataFrame([("Fall|2030", 1, "M", 2)],
+                                   "semester string, rank bigint, day string, meetings bigint")
+    with pytest.raises(Exception, match="ambiguous"):
+        text.write_report_lines(text_io.busiest_weekdays_lines(report), _new_path("pipe"))
