@@ -60,6 +60,11 @@ def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.orderBy(*_names(key))
 
 
+def sort_within(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Order rows by a text key inside each partition (no global sort)."""
+    return df.sortWithinPartitions(*_names(key))
+
+
 def dense_rank_per_group(df: DataFrame, by: str | Sequence[str], measure: str,
                          rank_col: str = "rank", ascending: bool = True) -> DataFrame:
     """Dense rank of ``measure`` within each group, without a window over the

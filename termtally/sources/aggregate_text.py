@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from termtally.functions.text import count_of
 from termtally.operators.aggregates import list_per_group
-from termtally.operators.ranking import sort_by_key
+from termtally.operators.ranking import sort_within
 
 TAB = "\t"
 LINE_BREAK = r"[\n\r\x0B\f\x{85}\x{2028}\x{2029}]"
@@ -143,9 +143,11 @@ def aggregate_lines(df: DataFrame, layout: Layout) -> DataFrame:
                      problem.alias("problem"), *df.columns)
 
 
-def refuse_problems(lines: DataFrame, what: str) -> DataFrame:
-    """Keep only ``line``; any row with a problem fails the job when written."""
+def refuse_problems(lines: DataFrame, what: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep ``line`` (and ``keep``); any row with a problem fails the job
+    when written."""
     return lines.select(
+        *keep,
         F.when(F.col("problem").isNotNull(),
                F.raise_error(F.concat(F.lit(f"refusing to write an ambiguous {what} line: "),
                                       F.col("problem"), F.lit(": "),
@@ -201,18 +203,28 @@ def report_lines(entries: DataFrame, order: list[Column], entry: Column,
         F.when(bad, F.lit("value holds a tab, '|' or line break")).alias("problem"))
 
 
+def _one_sorted_part(lines: DataFrame) -> DataFrame:
+    """All report lines in one partition, sorted by the semester's bytes.
+
+    A report has one line per semester, so gathering it in one task is
+    bounded by the number of semesters; it avoids the sampling pass of a
+    global range sort.
+    """
+    return sort_within(lines.repartition(1), "semester")
+
+
 def write_report_lines(lines: DataFrame, path: str) -> None:
     """Write report lines ordered by the bytes of the semester into one file.
 
     A report has one line per semester, so the single ordered file stays
     small whatever the input size.
     """
-    write_lines(refuse_problems(sort_by_key(lines, "semester"), "report").coalesce(1), path)
+    write_lines(_one_sorted_part(refuse_problems(lines, "report", keep=("semester",))), path)
 
 
 def write_report_setting_aside(lines: DataFrame, path: str, rejected_path: str) -> None:
     """Write the report lines that can be read back exactly, in semester byte
     order, and set the others aside as Parquet with the reason."""
-    write_lines(sort_by_key(lines.where(F.col("problem").isNull()), "semester").coalesce(1), path)
+    write_lines(_one_sorted_part(lines.where(F.col("problem").isNull())), path)
     (lines.where(F.col("problem").isNotNull())
           .write.mode("errorifexists").parquet(rejected_path))
