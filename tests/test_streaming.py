@@ -5,6 +5,8 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 
 from termtally.plans import stages
@@ -76,13 +78,22 @@ def test_department_rooms_and_malformed(spark):
     assert sorted(r.field_count for r in quarantined) == [8, 9, 10]
 
 
-def test_monthly_windows_are_utc_calendar_months(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_monthly_windows_are_utc_calendar_months(spark, zone):
     import datetime
     start = datetime.datetime(2030, 1, 31, 23, 30, tzinfo=datetime.timezone.utc)
     rows = line_rows(CLASS_LINES[:4], start=start, step_hours=1)
     src = tempfile.mkdtemp(prefix="termtally-src-")
     _write_file(src, "class_1.parquet", rows)
     out = tempfile.mkdtemp(prefix="termtally-out-") + "/w"
-    got = sorted((r.window_start.strftime("%Y-%m-%d %H:%M"), r.records) for r in
-                 jobs.stream_monthly_arrivals(spark, src, "class_*.parquet", out).collect())
-    assert got == [("2030-01-01 00:00", 1), ("2030-02-01 00:00", 3)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        result = jobs.stream_monthly_arrivals(spark, src, "class_*.parquet", out)
+        got = sorted((r.start, r.records) for r in result.select(
+            F.unix_seconds("window_start").alias("start"), "records").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    jan = int(datetime.datetime(2030, 1, 1, tzinfo=datetime.timezone.utc).timestamp())
+    feb = int(datetime.datetime(2030, 2, 1, tzinfo=datetime.timezone.utc).timestamp())
+    assert got == [(jan, 1), (feb, 3)]

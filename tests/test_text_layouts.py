@@ -142,3 +142,13 @@ def test_report_refuses_pipe_in_semester(spark):
                                    "semester string, rank bigint, day string, meetings bigint")
     with pytest.raises(Exception, match="ambiguous"):
         text.write_report_lines(text_io.busiest_weekdays_lines(report), _new_path("pipe"))
+
+
+def test_report_job_refuses_existing_output(spark, sf0001):
+    from termtally.plans import report_jobs
+    out = _new_path("job")
+    report_jobs.capacity_band_report(spark, sf0001, out)
+    assert sorted(os.listdir(out)) == ["first_level", "first_level.parquet", "first_level_rejected",
+                                       "report", "report_rejected"]
+    with pytest.raises(Exception):
+        report_jobs.capacity_band_report(spark, sf0001, out)
