@@ -38,3 +38,15 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_lines_are_split_once(spark, sf0001):
     plan = _plan(row_rules.read_class_schedule(spark, sf0001))
     assert plan.count("split(") == 1
+
+
+def test_no_job_funnels_into_one_partition(spark, sf0001):
+    from termtally.jobs import JOBS
+    skip = ("_stream", "_report", "_resume", "land_", "write_", "report_suite", "quarantine",
+            "catch_up", "forecast", "components")
+    for name, job in JOBS.items():
+        if any(s in name for s in skip):
+            continue
+        plan = _plan(job(spark, sf0001))
+        assert "SinglePartition" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
