@@ -112,3 +112,40 @@ def test_field_count_matches_rule(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
     got = [r.c for r in df.select("i", field_count("v").alias("c")).orderBy("i").collect()]
     assert got == [expected_field_count(v) for v in lines]
+
+
+TEXT = st.text(alphabet="ab_AB /\t\r\n\u000b\f -", max_size=10)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=40))
+def test_text_rules_match_plain_python(spark, values):
+    from termtally.functions.text import building_of, compacted, room_of
+    ws = " \t\n\u000b\f\r"
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    rows = df.select("i", building_of("v").alias("b"), compacted("v").alias("c"),
+                     room_of("v").alias("r")).orderBy("i").collect()
+    for v, row in zip(values, rows):
+        if v is None:
+            assert (row.b, row.c, row.r) == (None, None, None)
+            continue
+        cut = next((i for i, ch in enumerate(v) if ch in ws), len(v))
+        assert row.b == v[:cut]
+        assert row.c == "".join(ch for ch in v if ch not in ws)
+        assert row.r == _strip(v)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="aArRkKnNuUwo ", max_size=9)),
+                min_size=1, max_size=40))
+def test_row_rules_match_plain_python(spark, values):
+    from termtally.functions.rules import is_dept_located, is_located, is_scheduled
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    rows = df.select("i", is_located("v").alias("a"), is_dept_located("v").alias("d"),
+                     is_scheduled("v").alias("s")).orderBy("i").collect()
+    for v, row in zip(values, rows):
+        low = None if v is None else v.lower()
+        unknown = low in ("unknwn", "unknown")
+        assert row.a == (low is not None and not low.startswith("arr") and not unknown)
+        assert row.d == (low is not None and "arr" not in low and not unknown)
+        assert row.s == (low is not None and not low.startswith("unk") and low != "arr")
