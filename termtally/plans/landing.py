@@ -1,18 +1,20 @@
 """Land the raw exports into typed record tables, once per line.
 
-A landing folder holds three Parquet tables:
+A landing folder holds three Parquet tables, all append-only:
 
 * ``records``     typed records, partitioned by ``source_file``;
 * ``quarantine``  wrong-width lines with their field count, same partitioning;
 * ``landed``      the names of the export files whose records and quarantine
-                  rows are complete; written last, one small part per run.
-
-A run lands only the files not listed in ``landed``.  Each file's records
-and quarantine rows replace that file's partitions (dynamic partition
-overwrite), so a run that stopped half way, or input that repeats lines
-already landed, leaves every line exactly once after the next run.  Rows
-sharing a ``line_id`` are identical copies and belong to one file, so they
-are collapsed within the file.
+                  rows are complete; appended last in each run.
+
+A run takes the export files not listed in ``landed``, collapses repeated
+copies of a line (rows sharing a ``line_id`` are identical and belong to one
+file), and appends only the lines whose ``line_id`` is not already in the
+target table for that file.  So a run that stopped after writing some rows
+but before logging its files, or input that repeats lines already landed,
+leaves every line exactly once after the next run, and nothing already
+written is ever replaced or removed.  The lookup of landed ids reads only
+the partitions of the files being landed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from termtally.plans import duckdb_rules as q
@@ -33,13 +34,28 @@ DEPARTMENT_RECORD_COLUMNS = ["line_id", "source_file", "received_at", "semester"
                              "department", "location"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None before its first write.  With a
+    schema, partition values are read as declared (a file named like a
+    number stays text)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def _append_new(spark: SparkSession, rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Append the rows whose (source_file, line_id) is not at ``path`` yet."""
+    present = _read_or_none(spark, path, rows.schema)
+    if present is not None:
+        # The semi-join with the batch's file names lets Spark prune the
+        # target to those files' partitions before the anti-join.
+        ids = present.select("source_file", "line_id").join(files, "source_file", "left_semi")
+        rows = rows.join(ids, ["source_file", "line_id"], "left_anti")
+    rows.write.mode("append").partitionBy("source_file").parquet(path)
+
+
 def land_export(spark: SparkSession, lines: DataFrame, target: str,
                 parse: Callable[..., DataFrame], width: int, feed: str) -> DataFrame:
     """Land the export files of ``lines`` not yet landed under ``target`` and
@@ -58,15 +74,12 @@ def land_export(spark: SparkSession, lines: DataFrame, target: str,
     # shuffling the export three times.
     ensure_checkpoint_dir(spark)
     todo = todo.checkpoint()
+    files = todo.select("source_file").distinct()
     records = parse(todo, keep=("line_id", "source_file", "received_at"))
-    quarantine = exports.malformed_lines(todo, width, feed)
-    for df, name in ((records, "records"), (quarantine, "quarantine")):
-        (df.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("source_file")
-           .parquet(f"{target}/{name}"))
-    todo.select("source_file").distinct().write.mode("append").parquet(f"{target}/landed")
-    return spark.read.parquet(f"{target}/records")
+    _append_new(spark, records, files, f"{target}/records")
+    _append_new(spark, exports.malformed_lines(todo, width, feed), files, f"{target}/quarantine")
+    files.write.mode("append").parquet(f"{target}/landed")
+    return spark.read.schema(records.schema).parquet(f"{target}/records")
 
 
 def land_class_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

@@ -46,13 +46,15 @@ def test_resume_lands_only_new_files(spark):
 
 
 def test_stop_after_records_before_log(spark):
-    """Records written but the file not yet logged: the next run replaces the
-    file's partition instead of adding to it."""
+    """Records written but the file not yet logged: the next run adds only
+    the lines that are missing."""
     lines = _lines(spark)
     target = tempfile.mkdtemp(prefix="termtally-land-") + "/t"
     full = _table(landing.land_class_lines(spark, lines, target + "-ref"))
-    partial = lines.where(F.col("source_file") == "sched_203001.csv")
+    # A stop part way through a file: only some of its records were written.
+    partial = lines.where((F.col("source_file") == "sched_203001.csv") & (F.col("line_id") <= 4))
     from termtally.sources import exports
     (exports.class_records(partial, keep=("line_id", "source_file", "received_at"))
+        .dropDuplicates(["line_id"])
         .write.partitionBy("source_file").parquet(target + "/records"))
     assert _table(landing.land_class_lines(spark, lines, target)) == full

@@ -97,3 +97,16 @@ def test_monthly_windows_are_utc_calendar_months(spark, zone):
     jan = int(datetime.datetime(2030, 1, 1, tzinfo=datetime.timezone.utc).timestamp())
     feb = int(datetime.datetime(2030, 2, 1, tzinfo=datetime.timezone.utc).timestamp())
     assert got == [(jan, 1), (feb, 3)]
+
+
+def test_replayed_batch_adds_nothing(spark):
+    from termtally.streaming import sink
+    out = tempfile.mkdtemp(prefix="termtally-sink-") + "/s"
+    write = sink.change_writer(out, ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    write(first, 0)
+    write(first, 0)   # the same batch replayed after a failure
+    write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    got = sorted(tuple(r) for r in sink.current(spark, out, ["k"], ["k", "v"]).collect())
+    assert got == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(out + "/changes").count() == 3
