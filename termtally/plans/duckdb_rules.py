@@ -2,7 +2,9 @@
 
 They build the check SQL kept beside each job, which the tests run in
 DuckDB over the same tables to check the Spark results.  Each helper takes
-an SQL expression and returns an SQL expression.
+an SQL expression and returns an SQL expression.  Timestamps in check SQL
+results are plain UTC wall-clock values (DuckDB TIMESTAMP), the way a
+UTC-session Spark timestamp reads.
 """
 
 from __future__ import annotations

@@ -108,8 +108,10 @@ def land_department_export(spark: SparkSession, data_dir: str,
 
 
 LAND_CLASS_EXPORT_SQL = (
-    "SELECT DISTINCT line_id, source_file, received_at, semester, location, days, course, "
+    "SELECT DISTINCT line_id, source_file, timezone('UTC', received_at) AS received_at, "
+    "semester, location, days, course, "
     f"enrolled, capacity FROM ({q.class_records(extra=', source_file, received_at')})")
 LAND_DEPARTMENT_EXPORT_SQL = (
-    "SELECT DISTINCT line_id, source_file, received_at, semester, department, location "
+    "SELECT DISTINCT line_id, source_file, timezone('UTC', received_at) AS received_at, "
+    "semester, department, location "
     f"FROM ({q.department_records(extra=', source_file, received_at')})")

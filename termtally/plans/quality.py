@@ -127,11 +127,14 @@ CLASS_FEED_PROFILE_SQL = (
 
 DUPLICATE_LINE_REPORT_SQL = (
     "SELECT line, CAST(count(DISTINCT line_id) AS BIGINT) AS copies, "
-    "CAST(count(DISTINCT source_file) AS BIGINT) AS files, min(received_at) AS first_received, "
-    "max(received_at) AS last_received FROM class_lines GROUP BY line HAVING count(DISTINCT line_id) >= 2")
+    "CAST(count(DISTINCT source_file) AS BIGINT) AS files, "
+    "timezone('UTC', min(received_at)) AS first_received, "
+    "timezone('UTC', max(received_at)) AS last_received "
+    "FROM class_lines GROUP BY line HAVING count(DISTINCT line_id) >= 2")
 
 LATE_CORRECTIONS_SQL = (
-    "SELECT line_id, semester, received_at, CAST(floor((epoch_us(received_at) - epoch_us(first)) / "
+    "SELECT line_id, semester, timezone('UTC', received_at) AS received_at, "
+    "CAST(floor((epoch_us(received_at) - epoch_us(first)) / "
     f"{SECONDS_PER_DAY * 1_000_000}) AS INTEGER) AS days_late FROM ("
     "SELECT *, min(received_at) OVER (PARTITION BY semester) AS first FROM ("
     f"{q.class_records(extra=', received_at')})) "
