@@ -50,3 +50,16 @@ def test_no_job_funnels_into_one_partition(spark, sf0001):
         plan = _plan(job(spark, sf0001))
         assert "SinglePartition" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+
+
+@pytest.mark.parametrize("job,shuffles", [
+    (reports.most_popular_course, 2), (reports.busiest_buildings, 2),
+    (reports.departments_with_fewest_rooms, 3), (reports.buildings_in_capacity_band, 2),
+    (reports.busiest_weekdays, 2), (reports.course_enrollment, 1),
+], ids=lambda v: getattr(v, "__name__", str(v)))
+def test_report_shuffle_counts(spark, sf0001, job, shuffles):
+    """One shuffle for the first level, one to the per-semester step; the
+    distinct room count adds one on (semester, department, room)."""
+    import re
+    plan = _plan(job(spark, sf0001))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
