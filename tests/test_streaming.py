@@ -110,3 +110,21 @@ def test_replayed_batch_adds_nothing(spark):
     got = sorted(tuple(r) for r in sink.current(spark, out, ["k"], ["k", "v"]).collect())
     assert got == [("a", 5), ("b", 2)]
     assert spark.read.parquet(out + "/changes").count() == 3
+
+
+def test_snapshots_bound_what_readers_scan(spark):
+    from termtally.streaming import sink
+    out = tempfile.mkdtemp(prefix="termtally-sink-") + "/s"
+    write = sink.change_writer(out, ["k"], snapshot_every=2)
+    expected = {}
+    for batch_id in range(6):
+        rows = [(f"k{batch_id % 3}", batch_id), (f"k{batch_id + 3}", -batch_id)]
+        for k, v in rows:
+            expected[k] = v
+        df = spark.createDataFrame(rows, "k string, v long")
+        write(df, batch_id)
+        if batch_id == 4:
+            write(df, batch_id)   # replayed batch, snapshot already taken
+    got = {r.k: r.v for r in sink.current(spark, out, ["k"], ["k", "v"]).collect()}
+    assert got == expected
+    assert sorted(r.upto for r in spark.read.parquet(out + "/snapshot_index").collect()) == [2, 4]
