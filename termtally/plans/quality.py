@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termtally.functions.rules import is_located, is_scheduled
 from termtally.functions.text import compacted, count_of, field, split_fields
 from termtally.plans import duckdb_rules as q
-from termtally.session import new_work_dir
+from termtally.session import ensure_checkpoint_dir, new_work_dir
 from termtally.sources import exports, tables
 
 LATE_AFTER_SECONDS = 120 * 86400
@@ -85,7 +85,13 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     their semester, with how many whole days late they are."""
     records = exports.class_records(tables.class_lines(spark, data_dir),
                                     keep=("line_id", "received_at"))
-    rows = records.select("line_id", "semester", "received_at")
+    # Both the per-semester first arrival and the filter read the records:
+    # checkpoint the three narrow columns once so the raw lines are parsed
+    # once.  The per-semester table is small and joins back by broadcast,
+    # so a semester holding a large share of the lines is never gathered
+    # into one task.
+    ensure_checkpoint_dir(spark)
+    rows = records.select("line_id", "semester", "received_at").checkpoint()
     first = rows.groupBy("semester").agg(F.min("received_at").alias("_first"))
     gap = F.unix_micros("received_at") - F.unix_micros("_first")
     return (rows.join(first, "semester")
