@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import add_columns, slices, text_bytes
+from termtally.llm.words import add_columns, letters_of, slices
 
 TRAINING_ROWS = 50_000
 DISCOUNT = 0.75
@@ -55,23 +55,10 @@ class Model:
         self.lower = (short / short.sum(1, keepdims=True)).ravel()
 
 
-def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes with A-Z in lower case and every run of other ASCII characters as
-    one space, and the row offsets."""
-    data, offsets = text_bytes(column)
-    fold = np.arange(256, dtype=np.uint8)
-    fold[65:91] += 32
-    fold[[i for i in range(128) if not 97 <= fold[i] <= 122]] = 32
-    data = fold[data]
-    keep = np.ones(len(data), bool)
-    keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
-    return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
-
-
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the slot and the slot in a shorter context of each letter that
     has three before it in its text."""
-    data, offsets = _letters(column)
+    data, offsets = letters_of(column)
     doc = np.repeat(np.arange(len(column)), np.diff(offsets))
     at = np.flatnonzero(doc[3:] == doc[:-3]) + 3
     wide = data.astype(np.uint64)

@@ -112,6 +112,19 @@ def words_of(column: pa.Array) -> Words:
     return Words(data, starts, ends, doc, first)
 
 
+def letters_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes with A-Z in lower case and every run of other ASCII characters as
+    one space, and the row offsets."""
+    data, offsets = text_bytes(column)
+    fold = np.arange(256, dtype=np.uint8)
+    fold[65:91] += 32
+    fold[[i for i in range(128) if not 97 <= fold[i] <= 122]] = 32
+    data = fold[data]
+    keep = np.ones(len(data), bool)
+    keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
