@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+#: Bytes that are hashed at once, which take about fifty times their size.
+HASHED_BYTES = 1 << 19
 SPACES = (9, 10, 11, 12, 13, 32)
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
@@ -162,7 +164,12 @@ def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """64-bit hash of each word; ``fold_case`` takes A-Z as a-z."""
-    sums = _span_sums(_byte_values(fold_case)[words.data], words.starts, words.ends)
+    values, sums = _byte_values(fold_case), np.empty(len(words.starts), np.uint64)
+    cuts = np.flatnonzero(np.diff(words.starts // HASHED_BYTES, prepend=-1)).tolist()
+    for first, last in zip(cuts, [*cuts[1:], len(sums)]):
+        low, high = words.starts[first], words.ends[last - 1]
+        sums[first:last] = _span_sums(values[words.data[low:high]], words.starts[first:last] - low,
+                                      words.ends[first:last] - low)
     return mix(sums + (words.ends - words.starts).astype(np.uint64))
 
 
