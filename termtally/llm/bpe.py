@@ -35,7 +35,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
 #: Chunks that a worker remembers at most; then it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Bytes of text that share a queue.
 QUEUED_BYTES = 8 << 20
 

@@ -30,6 +30,8 @@ WINDOW = 13
 ANCHOR = 4
 #: Bytes of text for each group of edges that is compared in one go.
 GROUP_BYTES = 16 << 20
+#: Groups at least, so that small inputs use many tasks too.
+GROUPS = 256
 
 _EDGES = "part int, docs binary, places binary, edges binary"
 _SPANS = "doc_id long, spans binary"
@@ -145,7 +147,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     pairs of 32-bit integers, the first word of the first and of the last window
     of a passage.  Spans may touch or overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // GROUP_BYTES + 1
+    parts = max(GROUPS, size // GROUP_BYTES)
     return (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
             .select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(_edges(parts, window), _EDGES)
