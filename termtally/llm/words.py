@@ -35,7 +35,9 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
     """Cut record batches so that each holds at most ``limit`` bytes of text,
     or one longer text.  Each comes with its texts, null ones as empty."""
     for batch in batches:
-        column = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
+        column = batch.column(text)
+        packed = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+        column = pc.fill_null(column.cast(pa.large_binary() if packed else pa.large_string()), b"" if packed else "")
         ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
