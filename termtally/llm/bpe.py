@@ -7,54 +7,89 @@ list of symbols; a bitmap of three levels, each bit standing for 64 below it,
 finds the lowest rank in use by find-first-set.  A place whose pair has changed
 since it was queued is skipped.
 
-One queue serves all new pre-tokens of a few megabytes of text, so a step
+One queue serves all different pre-tokens of a few megabytes of text, so a step
 merges thousands of pairs at once and a pre-token of any length costs no more
-than as many short ones.  Repeated chunks of text are looked up.
+than as many short ones.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import defaultdict
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import add_columns
+from termtally.llm.words import add_columns, span_hashes, text_bytes
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: How a text falls into pre-tokens; ``_openings`` finds the same places.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-#: No pre-token reaches over a space between two characters that are no spaces.
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-_RARE_SPACE = re.compile(r"[^\S \n]")
-#: Chunks that a worker remembers at most; then it starts anew.
-REMEMBERED = 500_000
 #: Bytes of text that share a queue.
 QUEUED_BYTES = 8 << 20
 
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.int32((1 << 18) - 1)
 
 
-def safe_chunks(text: str) -> list[str]:
-    """Cut a text at its safe spaces, which are left out."""
-    plain = not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
-                 or _RARE_SPACE.search(text))
-    return text.split(" ") if plain else SAFE_CUT.split(text)
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ranks from lines of base64 and a number."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Kind of each code point."""
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    points = np.append(np.arange(0xD800), np.arange(0xE000, 0x110000)).astype("<u4")
+    text = points.tobytes().decode("utf-32-le")
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for found in regex.finditer(pattern, text):
+            kinds[points[found.start():found.end()]] = kind
+    return kinds
+
+
+def _openings(points: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a pre-token begins at each code point; ``doc`` is its text."""
+    if not len(points):
+        return np.zeros(0, bool)
+    kind = _kinds()[points]
+    new_text = np.append(True, doc[1:] != doc[:-1])
+    before = np.append(np.uint8(_OTHER), kind[:-1])
+    space = kind == _SPACE
+    # The last space before something else stands apart; a plain one leads it.
+    leads = space & ~np.append(space[1:] | new_text[1:], True)
+    led = np.append(False, (leads & (points == 32))[:-1])
+    opens = new_text | np.where(space, leads | (before != _SPACE), (before != kind) & ~led)
+    quote = np.flatnonzero((points == ord("'")) & opens)
+    after = lambda n: np.where((same := np.minimum(quote + n, len(points) - 1)) == quote + n,
+                               np.where(doc[same] == doc[quote], points[same], 0), 0)
+    one, two = after(1), after(2)
+    size = np.isin(one, [ord(c) for c in "stmd"]).astype(np.int64)
+    for ending in ("re", "ve", "ll"):
+        size[(one == ord(ending[0])) & (two == ord(ending[1]))] = 2
+    quote, size = quote[size > 0], size[size > 0]
+    opens[quote + 1] = False
+    rest = quote + size + 1
+    rest = rest[rest < len(points)]
+    opens[rest[kind[rest] == _LETTER]] = True
+    return opens
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` one after another."""
+    total = np.cumsum(lengths)
+    shift = np.repeat(starts - (total - lengths), lengths)
+    return values[shift + np.arange(len(shift))]
+
+
 class RankQueue:
     """Places in one bucket for each rank below 2**18."""
 
@@ -93,14 +128,17 @@ class RankQueue:
 
 
 class Encoder:
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.pattern = regex.compile(pattern)
-        self.tokens = [b""] * (max(ranks.values()) + 1)
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         pairs = []
         #: Ranks after whose merge no lower rank can appear.
-        self.final = np.ones(len(self.tokens), bool)
+        self.final = np.ones(len(tokens), bool)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
@@ -111,20 +149,17 @@ class Encoder:
         self.pair_keys = np.array([key for key, _ in pairs] + [1 << 62], np.int64)
         self.pair_ranks = np.array([rank for _, rank in pairs] + [_NONE], np.int32)
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        #: Ids by chunk, and by (chunk,) where it opens a text.
-        self.known: dict[str | tuple[str], bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 20 | right
         at = np.searchsorted(self.pair_keys, key)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NONE)
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token as little-endian 32-bit integers."""
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        size, lengths = len(data), np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ends = np.cumsum(lengths)
-        piece = np.repeat(np.arange(len(pieces)), lengths)
+    def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens that stand one after another in ``data``, and
+        the number of ids of each."""
+        size, ends = len(data), np.cumsum(lengths)
+        piece = np.repeat(np.arange(len(lengths)), lengths)
         symbol = np.append(self.bytes[data], 0)
         # Place ``size`` stands for "none" on both sides of a pre-token.
         after, before = np.arange(1, size + 2), np.arange(-1, size)
@@ -167,60 +202,52 @@ class Encoder:
             left = before[places]
             look(np.concatenate([places, left[left < size]]))
         alive = np.flatnonzero(symbol[:size] >= 0)
-        packed = symbol[alive].astype("<u4").tobytes()
-        bounds = (4 * np.searchsorted(alive, np.concatenate([[0], ends]))).tolist()
-        return [packed[a:b] for a, b in zip(bounds, bounds[1:])]
-
-    def _learn(self, chunks: set) -> None:
-        cut = {c: self.pattern.findall(" " + c if isinstance(c, str) else c[0]) for c in chunks}
-        pieces = list(set(chain.from_iterable(cut.values())))
-        ids = dict(zip(pieces, self.merge([p.encode() for p in pieces]))) if pieces else {}
-        for chunk, parts in cut.items():
-            self.known[chunk] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as by ``merge``."""
-        cut = [safe_chunks(text) for text in texts]
-        for chunks in cut:
-            chunks[0] = (chunks[0],)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(set().union(*cut) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        return symbol[alive].astype("<u4"), np.bincount(piece[alive], minlength=len(lengths))
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        data, offsets = text_bytes(column)
+        if not len(data):
+            return [b""] * len(column)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        at = np.flatnonzero((data & 0xC0) != 0x80)
+        doc = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(at, offsets)))
+        starts = at[_openings(points, doc)]
+        sizes = np.diff(np.append(starts, len(data)))
+        _, first, which = np.unique(span_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
+        ids, number = self.merge(_gather(data, starts[first], sizes[first]), sizes[first])
+        all_ids = _gather(ids, (np.cumsum(number) - number)[which], number[which]).tobytes()
+        cuts = np.append(0, np.cumsum(number[which]))[np.searchsorted(starts, offsets)] * 4
+        return [all_ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        ids = np.frombuffer(packed, "<u4")
+        return _gather(self.token_bytes, self.token_starts[ids], self.token_sizes[ids]).tobytes()
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks: tuple, pattern: str) -> Encoder:
-    return Encoder(dict(ranks), pattern)
+def _encoder(ranks: tuple) -> Encoder:
+    return Encoder(dict(ranks))
 
 
-class _Shared:
+def _shared_encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[], Encoder]:
     """An encoder that each worker builds once from broadcast ranks."""
-
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str):
-        self.ranks, self.pattern = spark.sparkContext.broadcast(tuple(ranks.items())), pattern
-
-    def get(self) -> Encoder:
-        return _encoder(self.ranks.value, self.pattern)
+    shipped = spark.sparkContext.broadcast(tuple(ranks.items()))
+    return lambda: _encoder(shipped.value)
 
 
-def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with column token_ids: the ids of the text as little-endian
     unsigned 32-bit integers.  Null and empty texts have none.  Special tokens
     are ordinary text.  A column token_ids in ``docs`` is replaced."""
-    shared = _Shared(docs.sparkSession, ranks, pattern)
-    return add_columns(docs, "token_ids binary", lambda column: [shared.get().encode(column.to_pylist())],
-                       limit=QUEUED_BYTES)
+    encoder = _shared_encoder(docs.sparkSession, ranks)
+    return add_columns(docs, "token_ids binary", lambda column: [encoder().encode(column)], limit=QUEUED_BYTES)
 
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with column decoded: the bytes that token_ids stand for."""
-    shared = _Shared(docs.sparkSession, ranks, PATTERN)
-    return add_columns(docs, "decoded binary",
-                       lambda column: [[shared.get().decode(ids.as_py()) for ids in column]],
+    encoder = _shared_encoder(docs.sparkSession, ranks)
+    return add_columns(docs, "decoded binary", lambda column: [[encoder().decode(ids.as_py()) for ids in column]],
                        text="token_ids")
 
 

@@ -9,18 +9,28 @@ the length of its text, and a repeated chunk is counted once in a worker.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.bpe import safe_chunks
 from termtally.llm.words import add_columns
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Chunks whose counts a worker remembers at most; then it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+_SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+_RARE_SPACE = re.compile(r"[^\S \n]")
+
+
+def safe_chunks(text: str) -> list[str]:
+    """Cut a text at single spaces between other characters and leave them out."""
+    plain = not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " "
+                 or _RARE_SPACE.search(text))
+    return text.split(" ") if plain else _SAFE_CUT.split(text)
 
 
 class Counter:

@@ -164,15 +164,19 @@ def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return (total[ends] - total[starts]) * down[starts]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """64-bit hash of each stretch of bytes; stretches are in order and apart."""
+    values, sums = _byte_values(fold_case), np.empty(len(starts), np.uint64)
+    cuts = np.flatnonzero(np.diff(starts // HASHED_BYTES, prepend=-1)).tolist()
+    for first, last in zip(cuts, [*cuts[1:], len(sums)]):
+        low, high = starts[first], ends[last - 1]
+        sums[first:last] = _span_sums(values[data[low:high]], starts[first:last] - low, ends[first:last] - low)
+    return mix(sums + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """64-bit hash of each word; ``fold_case`` takes A-Z as a-z."""
-    values, sums = _byte_values(fold_case), np.empty(len(words.starts), np.uint64)
-    cuts = np.flatnonzero(np.diff(words.starts // HASHED_BYTES, prepend=-1)).tolist()
-    for first, last in zip(cuts, [*cuts[1:], len(sums)]):
-        low, high = words.starts[first], words.ends[last - 1]
-        sums[first:last] = _span_sums(values[words.data[low:high]], words.starts[first:last] - low,
-                                      words.ends[first:last] - low)
-    return mix(sums + (words.ends - words.starts).astype(np.uint64))
+    return span_hashes(words.data, words.starts, words.ends, fold_case)
 
 
 def phrase_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
