@@ -7,9 +7,9 @@ list of symbols; a bitmap of three levels, each bit standing for 64 below it,
 finds the lowest rank in use by find-first-set.  A place whose pair has changed
 since it was queued is skipped.
 
-One queue serves all different pre-tokens of a few megabytes of text, so a step
-merges thousands of pairs at once and a pre-token of any length costs no more
-than as many short ones.
+One queue serves all new pre-tokens of a few megabytes of text, so a step merges
+thousands of pairs at once and a pre-token of any length costs no more than as
+many short ones.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that share a queue.
 QUEUED_BYTES = 8 << 20
+#: Pre-tokens whose ids a worker remembers at most; then it starts anew.
+REMEMBERED = 1_000_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.int32((1 << 18) - 1)
@@ -150,6 +152,26 @@ class Encoder:
         self.pair_ranks = np.array([rank for _, rank in pairs] + [_NONE], np.int32)
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
 
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pre-tokens by hash, in order, with their stretch of known ids."""
+        self.known, self.known_starts, self.known_sizes = np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64)
+        self.known_ids = np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Merge those of the pre-tokens that are new; ``hashes`` are in order."""
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        ids, number = self.merge(_gather(data, starts[new], sizes[new]), sizes[new])
+        known = np.append(self.known, hashes[new])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.known_starts = np.append(self.known_starts, np.cumsum(number) - number + len(self.known_ids))[order]
+        self.known_sizes = np.append(self.known_sizes, number)[order]
+        self.known_ids = np.append(self.known_ids, ids)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 20 | right
         at = np.searchsorted(self.pair_keys, key)
@@ -159,6 +181,8 @@ class Encoder:
         """The ids of pre-tokens that stand one after another in ``data``, and
         the number of ids of each."""
         size, ends = len(data), np.cumsum(lengths)
+        if not size:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
         piece = np.repeat(np.arange(len(lengths)), lengths)
         symbol = np.append(self.bytes[data], 0)
         # Place ``size`` stands for "none" on both sides of a pre-token.
@@ -214,10 +238,13 @@ class Encoder:
         doc = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(at, offsets)))
         starts = at[_openings(points, doc)]
         sizes = np.diff(np.append(starts, len(data)))
-        _, first, which = np.unique(span_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
-        ids, number = self.merge(_gather(data, starts[first], sizes[first]), sizes[first])
-        all_ids = _gather(ids, (np.cumsum(number) - number)[which], number[which]).tobytes()
-        cuts = np.append(0, np.cumsum(number[which]))[np.searchsorted(starts, offsets)] * 4
+        hashes, first, which = np.unique(span_hashes(data, starts, starts + sizes),
+                                         return_index=True, return_inverse=True)
+        self._learn(hashes, data, starts[first], sizes[first])
+        at = np.searchsorted(self.known, hashes)[which]
+        number = self.known_sizes[at]
+        all_ids = _gather(self.known_ids, self.known_starts[at], number).tobytes()
+        cuts = np.append(0, np.cumsum(number))[np.searchsorted(starts, offsets)] * 4
         return [all_ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
 
     def decode(self, packed: bytes) -> bytes:
