@@ -32,9 +32,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text falls into pre-tokens; ``_openings`` finds the same places.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that share a queue.
-QUEUED_BYTES = 8 << 20
+QUEUED_BYTES = 4 << 20
 #: Pre-tokens whose ids a worker remembers at most; then it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NONE = np.int32((1 << 18) - 1)

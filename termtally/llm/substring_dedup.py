@@ -33,6 +33,9 @@ GROUP_BYTES = 16 << 20
 #: Groups at least, so that small inputs use many tasks too.
 GROUPS = 256
 
+#: Bytes of text whose repeats a task settles itself.
+SLICE_BYTES = 4 << 20
+
 _EDGES = "part int, docs binary, places binary, edges binary"
 _SPANS = "doc_id long, spans binary"
 
@@ -78,7 +81,7 @@ def _repeated(edge: np.ndarray, doc: np.ndarray, place: np.ndarray):
 
 def _edges(parts: int, window: int):
     def run(batches):
-        for batch, column in slices(batches):
+        for batch, column in slices(batches, limit=SLICE_BYTES):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             words = words_of(column)
             hashes = word_hashes(words)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Bytes that are hashed at once, which take about fifty times their size.
 HASHED_BYTES = 1 << 19
 SPACES = (9, 10, 11, 12, 13, 32)
