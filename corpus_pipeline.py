@@ -50,8 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with token_ids, n_tokens and exact: whether the ids decode
     to the text again."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
-    decoded = bpe.with_decoded(bpe.with_token_ids(docs, ranks), ranks)
-    return decoded.select(
+    return bpe.with_round_trip(docs, ranks).select(
         *docs.columns, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
 

@@ -247,9 +247,14 @@ class Encoder:
         cuts = np.append(0, np.cumsum(number))[np.searchsorted(starts, offsets)] * 4
         return [all_ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
 
-    def decode(self, packed: bytes) -> bytes:
-        ids = np.frombuffer(packed, "<u4")
-        return _gather(self.token_bytes, self.token_starts[ids], self.token_sizes[ids]).tobytes()
+    def decode(self, packed: list[bytes]) -> list[bytes]:
+        """The bytes that the ids of each text stand for."""
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        sizes = self.token_sizes[ids]
+        data = _gather(self.token_bytes, self.token_starts[ids], sizes).tobytes()
+        number = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        cuts = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(number))].tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -272,19 +277,30 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``docs`` with column decoded: the bytes that token_ids stand for."""
+    """``docs`` with column decoded: the bytes that token_ids stand for.  Null
+    ids decode to no bytes.  A column decoded in ``docs`` is replaced."""
     encoder = _shared_encoder(docs.sparkSession, ranks)
-    return add_columns(docs, "decoded binary", lambda column: [[encoder().decode(ids.as_py()) for ids in column]],
+    return add_columns(docs, "decoded binary", lambda column: [encoder().decode(column.to_pylist())],
                        text="token_ids")
 
 
+def with_round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``with_token_ids`` and ``with_decoded`` in one pass over the texts."""
+    encoder = _shared_encoder(docs.sparkSession, ranks)
+
+    def run(column):
+        packed = encoder().encode(column)
+        return [packed, encoder().decode(packed)]
+
+    return add_columns(docs, "token_ids binary, decoded binary", run, limit=QUEUED_BYTES)
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests.
 
     Returns doc_id, n_tokens, ids_sha256 and decoded_sha256."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = with_token_ids(docs, ranks).select("doc_id", "token_ids")
-    return with_decoded(encoded, ranks).select(
+    return with_round_trip(docs, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
