@@ -108,8 +108,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     share = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     verified = F.when(F.col("phrase"), (F.col("votes") == F.col("runs")) & (F.col("opened") > 0)
                       ).otherwise(share >= NOTICE_SHARE)
-    found = F.when(verified, F.struct("label", F.greatest("start", F.lit(0)).cast("long").alias("start"),
-                                      "phrase", share.alias("share")))
+    place = F.struct("label", F.greatest("start", F.lit(0)).cast("long").alias("start"), "phrase",
+                     share.alias("share"))
+    found = F.when(F.col("label").isNotNull() & verified, place)
     return merged.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"),
                                         F.collect_list(found).alias("found"))
 
