@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtally.llm.words import add_columns, letters_of, slices
+from termtally.llm.words import add_columns, in_small_batches, letters_of, slices
 
 PROFILE = 300
 UNDETERMINED = "und"
@@ -52,7 +52,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, list[int]]
                 names=["lang", "gram", "n"])
 
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    total = (known.mapInArrow(count, "lang string, gram long, n long")
+    total = (known.transform(in_small_batches).mapInArrow(count, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = total.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import mix, phrase_hashes, slices, word_hashes, words_of
+from termtally.llm.words import in_small_batches, mix, phrase_hashes, slices, word_hashes, words_of
 from termtally.operators.components import bipartite_components
 from termtally.session import ensure_checkpoint_dir
 
@@ -58,7 +58,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(slot, -1)), pa.array(np.append(seen[slot], rows))],
                                          names=["slot", "n"])
 
-    found = (docs.select("text").where(F.col("text").isNotNull()).mapInArrow(count, "slot long, n long")
+    found = (docs.select("text").where(F.col("text").isNotNull()).transform(in_small_batches).mapInArrow(count, "slot long, n long")
              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     slot, n = found.column("slot").to_numpy(), found.column("n").to_numpy()
     weights = np.ones(SLOTS)
@@ -128,7 +128,7 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("key"),
                         F.xxhash64(F.reverse("text"), F.octet_length("text")).alias("key2"), "text")
-    return keyed.mapInArrow(run, "doc_id long, key long, key2 long, bands array<long>")
+    return keyed.transform(in_small_batches).mapInArrow(run, "doc_id long, key long, key2 long, bands array<long>")
 
 
 def _vectors(docs: DataFrame, weights) -> DataFrame:
@@ -141,7 +141,7 @@ def _vectors(docs: DataFrame, weights) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())],
                                              names=["doc_id", "vector"])
 
-    return docs.mapInArrow(run, "doc_id long, vector binary")
+    return docs.transform(in_small_batches).mapInArrow(run, "doc_id long, vector binary")
 
 
 def _jaccard(a: bytes, b: bytes) -> float:
@@ -163,7 +163,7 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     of = lambda name: vectors.select(F.col("doc_id").alias(name), F.col("vector").alias(f"v{name}"))
     return (pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "va", "vb")
-            .mapInArrow(run, "a long, b long, near double").checkpoint())
+            .transform(in_small_batches).mapInArrow(run, "a long, b long, near double").checkpoint())
 
 
 def _classes(compared: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import add_columns, phrase_hashes, slices, word_hashes, words_of
+from termtally.llm.words import add_columns, in_small_batches, phrase_hashes, slices, word_hashes, words_of
 
 WINDOW = 13
 #: Words whose smallest hash decides where an edge is compared.
@@ -153,7 +153,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     parts = max(GROUPS, size // GROUP_BYTES)
     return (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
             .select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(_edges(parts, window), _EDGES)
+            .transform(in_small_batches).mapInArrow(_edges(parts, window), _EDGES)
             .groupBy("part").applyInArrow(_compare, _SPANS)
             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
 
@@ -189,7 +189,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     pa.array([r[2] for r in rows], pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in taken], *made], names=schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return joined.transform(in_small_batches).mapInArrow(run, schema)
 
 
 def dedup_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import add_columns, letters_of, slices
+from termtally.llm.words import add_columns, in_small_batches, letters_of, slices
 
 TRAINING_ROWS = 50_000
 DISCOUNT = 0.75
@@ -126,7 +126,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
     known = (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
              .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    found = (known.mapInArrow(_count, "kind int, slot int, n long")
+    found = (known.transform(in_small_batches).mapInArrow(_count, "kind int, slot int, n long")
              .groupBy("kind", "slot").agg(F.sum("n").alias("n")).toArrow())
     kind, slot, n = (found.column(c).to_numpy() for c in ("kind", "slot", "n"))
     counts, shared = np.zeros((2, LONG * LETTERS), np.float32), np.zeros(SHORT * LETTERS, np.float32)
@@ -146,7 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(toxic, pa.int32())],
                                              names=["step", "toxic"])
 
-    curve = known.mapInArrow(compare, "step long, toxic int").groupBy("step", "toxic").count().toArrow()
+    curve = known.transform(in_small_batches).mapInArrow(compare, "step long, toxic int").groupBy("step", "toxic").count().toArrow()
     step, toxic, weight = (curve.column(c).to_numpy() for c in ("step", "toxic", "count"))
     model.slope, model.bias = _fit_curve(step * STEP, toxic, weight)
     return model

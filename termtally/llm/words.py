@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Bytes that are hashed at once, which take about fifty times their size.
 HASHED_BYTES = 1 << 19
 SPACES = (9, 10, 11, 12, 13, 32)
@@ -30,11 +31,24 @@ _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Join small record batches until they hold about ``limit`` bytes of text."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column(text).nbytes
+        if size >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut record batches so that each holds at most ``limit`` bytes of text,
     or one longer text.  Each comes with its texts, null ones as empty."""
-    for batch in batches:
+    for batch in _gathered(batches, text, limit):
         column = batch.column(text)
         packed = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
         column = pc.fill_null(column.cast(pa.large_binary() if packed else pa.large_string()), b"" if packed else "")
@@ -47,6 +61,16 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             start = stop
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, after its session is told to hand rows to Python by
+    the thousand.  With Spark's ten thousand, buffers for texts would take most of
+    an executor's memory.  A number that the application set itself stays."""
+    session = df.sparkSession
+    if not session.sparkContext.getConf().contains(BATCH_ROWS):
+        session.conf.set(BATCH_ROWS, "1000")
+    return df
+
+
 def add_columns(docs: DataFrame, fields: str, make: Callable[[pa.Array], list],
                 text: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with new columns that ``make`` derives from a slice of texts.
@@ -64,7 +88,7 @@ def add_columns(docs: DataFrame, fields: str, make: Callable[[pa.Array], list],
             made = [pa.array(v, t) for v, t in zip(make(column), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=schema.names)
 
-    return docs.select(*map(quoted, kept)).mapInArrow(run, schema)
+    return docs.select(*map(quoted, kept)).transform(in_small_batches).mapInArrow(run, schema)
 
 
 def quoted(name: str) -> str:
