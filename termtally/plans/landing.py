@@ -4,10 +4,12 @@ A landing folder holds three Parquet tables, all append-only:
 
 * ``records``     typed records, partitioned by ``source_file``;
 * ``quarantine``  wrong-width lines with their field count, same partitioning;
-* ``landed``      the names of the export files whose records and quarantine
-                  rows are complete; appended last in each run.
+* ``landed``      the export files whose records and quarantine rows are
+                  complete, each with its number of distinct lines; appended
+                  last in each run.
 
-A run takes the export files not listed in ``landed``, collapses repeated
+A run takes the export files that are new or have grown since ``landed`` listed
+them, collapses repeated
 copies of a line (rows sharing a ``line_id`` are identical and belong to one
 file), and appends only the lines whose ``line_id`` is not already in the
 target table for that file.  So a run that stopped after writing some rows
@@ -22,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from termtally.plans import duckdb_rules as q
@@ -60,9 +63,11 @@ def land_export(spark: SparkSession, lines: DataFrame, target: str,
                 parse: Callable[..., DataFrame], width: int, feed: str) -> DataFrame:
     """Land the export files of ``lines`` not yet landed under ``target`` and
     return the records table."""
-    landed = _read_or_none(spark, f"{target}/landed")
-    todo = lines if landed is None else lines.join(
-        landed.select("source_file").distinct(), "source_file", "left_anti")
+    landed = _read_or_none(spark, f"{target}/landed", "source_file string, n_lines long")
+    todo = lines
+    if landed is not None:
+        now = lines.groupBy("source_file").agg(F.count_distinct("line_id").alias("n_lines"))
+        todo = lines.join(now.join(landed, ["source_file", "n_lines"], "left_anti"), "source_file", "left_semi")
     # Copies share line_id and file.  Range partitioning on (file, line_id)
     # both collapses them within a task and gives each task a contiguous run
     # of one or two files, so the partitioned write makes few files even
@@ -78,7 +83,7 @@ def land_export(spark: SparkSession, lines: DataFrame, target: str,
     records = parse(todo, keep=("line_id", "source_file", "received_at"))
     _append_new(spark, records, files, f"{target}/records")
     _append_new(spark, exports.malformed_lines(todo, width, feed), files, f"{target}/quarantine")
-    files.write.mode("append").parquet(f"{target}/landed")
+    todo.groupBy("source_file").agg(F.count("*").alias("n_lines")).write.mode("append").parquet(f"{target}/landed")
     return spark.read.schema(records.schema).parquet(f"{target}/records")
 
 

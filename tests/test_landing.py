@@ -58,3 +58,11 @@ def test_stop_after_records_before_log(spark):
         .dropDuplicates(["line_id"])
         .write.partitionBy("source_file").parquet(target + "/records"))
     assert _table(landing.land_class_lines(spark, lines, target)) == full
+
+
+def test_file_that_grew_lands_its_new_lines(spark):
+    lines = _lines(spark)
+    target = tempfile.mkdtemp(prefix="termtally-land-") + "/t"
+    full = _table(landing.land_class_lines(spark, lines, target + "-ref"))
+    landing.land_class_lines(spark, lines.where("line_id % 2 = 0"), target)
+    assert _table(landing.land_class_lines(spark, lines, target)) == full
