@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from termtally.plans import stages
 from termtally.sources import exports
-from termtally.streaming import jobs
+from termtally.streaming import jobs, sink
 from tests.fixtures import CLASS_LINES, DEPARTMENT_LINES, LINE_SCHEMA, line_rows
 
 
@@ -128,3 +128,26 @@ def test_snapshots_bound_what_readers_scan(spark):
     got = {r.k: r.v for r in sink.current(spark, out, ["k"], ["k", "v"]).collect()}
     assert got == expected
     assert sorted(r.upto for r in spark.read.parquet(out + "/snapshot_index").collect()) == [2, 4]
+
+
+def test_table_as_file_or_folder_gives_the_batch_answer(spark):
+    rows = line_rows(CLASS_LINES)
+    one, many = (tempfile.mkdtemp(prefix="termtally-src-") for _ in range(2))
+    _write_file(one, "class_lines.parquet", rows)
+    os.mkdir(os.path.join(many, "class_lines.parquet"))
+    for i in range(0, len(rows), 4):
+        _write_file(os.path.join(many, "class_lines.parquet"), f"part-{i}.parquet", rows[i:i + 4])
+    batch = _rows(stages.course_totals(exports.class_records(spark.createDataFrame(rows, LINE_SCHEMA))))
+    assert _rows(jobs.course_enrollment_stream(spark, one)) == batch
+    assert _rows(jobs.course_enrollment_stream(spark, many)) == batch
+
+
+def test_half_written_snapshot_is_ignored(spark):
+    out = tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    write = sink.change_writer(out, ["k"], snapshot_every=2)
+    for batch in range(2):
+        write(spark.createDataFrame([(batch, 1), (9, batch)], "k long, n long"), batch)
+    # What a stop in the middle of a snapshot leaves behind.
+    spark.createDataFrame([(0, 1)], "k long, n long").write.parquet(out + "/snapshots/partial")
+    write(spark.createDataFrame([(2, 1)], "k long, n long"), 2)
+    assert _rows(sink.current(spark, out, ["k"], ["k", "n"])) == [(0, 1), (1, 1), (2, 1), (9, 1)]
