@@ -23,11 +23,8 @@ from pyspark.sql import functions as F
 
 from termtally.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 1000
 
-
-def bipartite_components(edges: DataFrame, member: str, hub: list[str],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bipartite_components(edges: DataFrame, member: str, hub: list[str]) -> DataFrame:
     """(member, component) where component is the smallest member of the
     component.  ``edges`` holds one row per (member, hub...) link."""
     spark = edges.sparkSession
@@ -35,7 +32,7 @@ def bipartite_components(edges: DataFrame, member: str, hub: list[str],
     links = edges.select(F.col(member).alias("m"), *[F.col(h) for h in hub]).distinct()
     links = links.checkpoint()
     labels = links.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_labels = (links.join(labels, "m")
                            .groupBy(*hub).agg(F.min("label").alias("hub_label")))
         offered = (links.join(hub_labels, hub)
@@ -53,4 +50,3 @@ def bipartite_components(edges: DataFrame, member: str, hub: list[str],
         labels = updated.drop("_changed")
         if changed == 0:
             return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -8,12 +8,11 @@ four characters when they are digits).  Two signals are computed for every
 
 * ``last_year``  the same season's total one year earlier, 0 if none (the
   baseline forecast);
-* ``recent_median``  the median of the last five earlier totals of that
-  season, which damps one-off spikes.
+* ``recent_median``  the median of all earlier totals of that season, which
+  damps one-off spikes.
 
 The forecast blends them, ``w * last_year + (1 - w) * recent_median``.  The
-weight ``w`` is fitted on the last training year (2023 targets from history
-before 2023) by grid search on mean absolute error; ties favour the
+weight ``w`` is fitted on all years up to 2023, each from its own history, by grid search on mean absolute error; ties favour the
 baseline.  2024 targets are then forecast from history up to 2023, so no
 2024 total reaches the fit.  The mean absolute errors of the forecast and of
 the baseline, for the fitted year and for 2024, are written beside the
@@ -30,7 +29,6 @@ from termtally.session import new_work_dir
 
 FORECAST_YEAR = 2024
 LAST_TRAINING_YEAR = 2023
-HISTORY = 5
 WEIGHTS = [i / 10 for i in range(11)]
 
 
@@ -49,7 +47,7 @@ def with_signals(series: DataFrame) -> DataFrame:
     prev_year, prev_total = F.lag("year").over(w), F.lag("total_enrolled").over(w)
     last_year = F.when(prev_year == F.col("year") - 1, prev_total).otherwise(F.lit(0))
     recent = F.percentile(F.col("total_enrolled").cast("double"), F.lit(0.5)).over(
-        w.rowsBetween(-HISTORY, -1))
+        w.rowsBetween(Window.unboundedPreceding, -1))
     return (series.withColumn("last_year", last_year.cast("double"))
                   .withColumn("recent_median", recent))
 
@@ -60,9 +58,9 @@ def blend(weight: float):
 
 
 def fit_weight(signals: DataFrame, year: int = LAST_TRAINING_YEAR) -> tuple[float, dict]:
-    """Weight with the least mean absolute error on ``year``'s totals."""
+    """Weight with the least mean absolute error on the totals up to ``year``."""
     actual = F.col("total_enrolled")
-    errors = (signals.where(F.col("year") == year)
+    errors = (signals.where(F.col("year") <= year)
                      .agg(*[F.avg(F.abs(actual - blend(w))).alias(f"w{i}")
                             for i, w in enumerate(WEIGHTS)])
                      .first())

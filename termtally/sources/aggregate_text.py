@@ -134,10 +134,15 @@ def aggregate_lines(df: DataFrame, layout: Layout) -> DataFrame:
         key = F.concat_ws("_", sem, ent)
     else:
         key = F.concat_ws("/", ent, sem)
+    # The reports made from these lines set entities apart by these characters.
+    entity_problem = F.lit(False)
+    if layout in (BUILDING_DAYS, DEPARTMENT_ROOMS):
+        entity_problem = ent.rlike("[|]" if layout is BUILDING_DAYS else "[|_]")
     problem = (F.when(sem.isNull() | ent.isNull() | val.isNull(), F.lit("null key or value"))
                 .when(_has_break(sem) | _has_break(ent), F.lit("tab or line break in key"))
                 .when(F.contains(sem, F.lit(layout.delimiter)),
                       F.lit(f"semester holds '{layout.delimiter}'"))
+                .when(entity_problem, F.lit("entity holds a delimiter of the report"))
                 .when(value_problem, F.lit("value holds a delimiter, tab or line break")))
     return df.select(F.concat(key, F.lit(TAB), text_value).alias("line"),
                      problem.alias("problem"), *df.columns)
