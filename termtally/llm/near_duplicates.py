@@ -9,11 +9,11 @@ a link if its exact weighted Jaccard similarity is 0.8 or more.  Classes are the
 texts connected by links.
 
 Equal texts are collapsed first.  Within a bucket every text is compared with
-the smallest one.  What that leaves in separate classes is compared directly,
-except pairs that the triangle inequality rules out: one less the similarity is
-a distance, so two texts of one link lie about equally far from a third.  A
-bucket of thousands of near copies is settled by comparisons in proportion to
-its size.
+the smallest one, which joins most near copies.  Texts that it leaves outside a
+bucket's largest class are then held against the bucket in blocks, except where
+the triangle inequality rules a link out: one less the similarity is a distance,
+so two texts of one link lie about equally far from a third.  Only links leave a
+block, never pairs.
 
 Inverse document frequencies are counted in 2**18 slots by word hash, which
 bounds the table that workers get.
@@ -36,6 +36,8 @@ SIMILAR = 0.8
 #: one half, and on none of twelve bands with one of 1 in 5,000.
 BANDS, DRAWS = 12, 3
 SLOTS = 1 << 18
+#: Texts of a bucket that are compared in one task.
+BLOCK = 500
 
 _TABLE = 1 << 16
 
@@ -166,6 +168,21 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
             .transform(in_small_batches).mapInArrow(run, "a long, b long, near double").checkpoint())
 
 
+def _links_between(queries: pa.Table, rows: pa.Table) -> pa.Table:
+    """Links from each query to the rows of a block that are in other components."""
+    links = []
+    columns = ("text_id", "component", "near", "vector")
+    ids, component, near, vector = (rows.column(c).to_pylist() for c in columns)
+    component, near = np.array(component, np.int64), np.array(near, np.float64)
+    for own, mine, to_pivot, packed in zip(*(queries.column(c).to_pylist() for c in columns)):
+        for i in np.flatnonzero((component != mine) & (np.abs(near - to_pivot) <= 1 - SIMILAR + 1e-6)):
+            like = _jaccard(packed, vector[i])
+            if like >= SIMILAR:
+                links.append((own, ids[i], like))
+    a, b, like = zip(*links) if links else ((), (), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "near": pa.array(like, pa.float64())})
+
+
 def _classes(compared: DataFrame) -> DataFrame:
     links = compared.where(F.col("near") >= SIMILAR)
     ends = links.select(F.explode(F.array("a", "b")).alias("text_id"), F.col("a").alias("hub"))
@@ -200,16 +217,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .join(first.select(F.col("a").alias("pivot"), F.col("b").alias("text_id"), "near"),
                     ["pivot", "text_id"], "left").where("text_id != pivot OR near IS NULL").checkpoint())
     main = (placed.groupBy(*bucket, "component").count()
-            .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-            .where("n > 1").select(*bucket, F.col("main.component").alias("main")))
-    open_places = placed.where("text_id != pivot").join(main, bucket)
-    others = open_places.select(*bucket, *[F.col(c).alias(f"{c}_2") for c in ("text_id", "component", "near")])
-    apart = (open_places.where("component != main").join(others, bucket)
-             .where((F.col("component") != F.col("component_2"))
-                    & (F.abs(F.col("near") - F.col("near_2")) <= 1 - SIMILAR + 1e-6))
-             .select(F.least("text_id", "text_id_2").alias("a"), F.greatest("text_id", "text_id_2").alias("b"))
-             .distinct())
-    classes = _classes(first.unionByName(_compare(apart, vectors)))
+            .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"),
+                                  F.sum("count").alias("size"))
+            .where("n > 1").select(*bucket, F.col("main.component").alias("main"),
+                                   F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    left = (placed.where("text_id != pivot").join(main, bucket)
+            .join(vectors.withColumnRenamed("doc_id", "text_id"), "text_id")
+            .select(*bucket, "text_id", "component", "near", "vector", "blocks",
+                    (F.col("component") != F.col("main")).alias("apart")).checkpoint())
+    queries = (left.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .groupBy(*bucket, "block"))
+    again = spark.createDataFrame([], left.schema).unionAll(left)  # columns of its own for the cogroup
+    rows = again.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int")).groupBy(*bucket, "block")
+    late = queries.cogroup(rows).applyInArrow(_links_between, "a long, b long, near double")
+    classes = _classes(first.unionByName(late))
     named = (distinct.select("key", "key2", "text_id").join(classes, "text_id", "left")
              .select("key", "key2", F.coalesce("component", "text_id").alias("class_id")))
     return (signed.select("doc_id", "key", "key2").join(named, ["key", "key2"]).select("doc_id", "class_id")
