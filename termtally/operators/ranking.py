@@ -1,13 +1,14 @@
 """Per-group selection: argmax, extremes with ties, top-k and dense ranks.
 
-Rank filters (``row_number() <= k``, ``rank() == 1``) are planned by Spark
+Rank filters (``row_number() <= k``) are planned by Spark
 with a partial ``WindowGroupLimit`` before the shuffle, so each input
-partition sends at most k rows (plus ties) per group to the final window.
+partition sends at most k rows per group to the final window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,16 +33,25 @@ def argmax_per_group(df: DataFrame, by: str | Sequence[str], label: str,
                       F.when(positive, F.col(measure)).otherwise(F.lit(0)).cast("long").alias(measure))
 
 
+def _at_extreme(df: DataFrame, by: str | Sequence[str], measure: str,
+                extreme: Callable[[str], Column]) -> DataFrame:
+    """The extreme of each group is one small row, joined back to ``df``: tied
+    rows stay spread over tasks, however many there are."""
+    by = _names(by)
+    best = df.groupBy(*by).agg(extreme(measure).alias("_best")).select(
+        "_best", *[F.col(name).alias(f"_by_{name}") for name in by])
+    same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_by_{name}")) for name in by])
+    return df.join(best, same & (F.col(measure) == F.col("_best"))).select(*df.columns)
+
+
 def max_with_ties(df: DataFrame, by: str | Sequence[str], measure: str) -> DataFrame:
     """Every row at its group's largest measure."""
-    w = Window.partitionBy(*_names(by)).orderBy(F.desc(measure))
-    return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    return _at_extreme(df, by, measure, F.max)
 
 
 def min_with_ties(df: DataFrame, by: str | Sequence[str], measure: str) -> DataFrame:
     """Every row at its group's smallest measure."""
-    w = Window.partitionBy(*_names(by)).orderBy(F.asc(measure))
-    return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    return _at_extreme(df, by, measure, F.min)
 
 
 def top_k_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[Column],
@@ -54,12 +64,6 @@ def top_k_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[Colu
               .withColumn(rank_col, F.col(rank_col).cast(rank_type)))
 
 
-def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Order rows by the bytes of a text key (Spark compares strings as UTF-8
-    bytes, which is code point order); used only where output is written."""
-    return df.orderBy(*_names(key))
-
-
 def sort_within(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Order rows by a text key inside each partition (no global sort)."""
     return df.sortWithinPartitions(*_names(key))
