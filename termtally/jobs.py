@@ -7,6 +7,7 @@ from termtally.plans import analytics
 from termtally.plans import approx
 from termtally.plans import components
 from termtally.plans import forecast
+from termtally.plans import impact
 from termtally.plans import landing
 from termtally.plans import quality
 from termtally.plans import report_jobs
@@ -62,6 +63,9 @@ JOBS = {
         "class_feed_profile": quality.class_feed_profile,
         "duplicate_line_report": quality.duplicate_line_report,
         "late_corrections": quality.late_corrections,
+        "late_line_impact": impact.late_line_impact,
+        "building_code_collisions": quality.building_code_collisions,
+        "instructor_load": analytics.instructor_load,
         "semester_spelling_variants": quality.semester_spelling_variants,
         "popular_course_report": report_jobs.popular_course_report,
         "building_weekdays_report": report_jobs.building_weekdays_report,

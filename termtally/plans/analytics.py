@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.days import day_code
-from termtally.functions.rules import is_located, is_scheduled
-from termtally.functions.text import building_of, compacted, room_of
+from termtally.functions.rules import is_dept_located, is_located, is_scheduled
+from termtally.functions.text import building_of, compacted, room_of, strip_controls
 from termtally.operators import ranking
 from termtally.operators.filters import located_department_rows, located_sections
 from termtally.operators.projections import meetings
@@ -23,13 +23,27 @@ TOP_COURSES = 10
 TOP_ROOMS = 5
 TOP_BUILDINGS = 10
 BAND_WIDTH = 50
-LATE_DAYS = 120
 
 
 def _records(spark, data_dir):
     return stages.class_section_records(spark, data_dir)
 
 
+def instructor_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sections, distinct courses and distinct rooms of each instructor per
+    semester.  Sections without a real room count as sections; a row loaded
+    twice counts once."""
+    filled = lambda value: F.when(value != "", value)
+    rows = tables.department_sections(spark, data_dir).select(
+        compacted("semester").alias("semester"), filled(strip_controls("instructor")).alias("instructor"), "row_id",
+        filled(compacted("course_code")).alias("course"),
+        F.when(is_dept_located("location"), filled(room_of("location"))).alias("room"))
+    return (rows.where(F.col("semester").isNotNull() & F.col("instructor").isNotNull())
+            .groupBy("semester", "instructor")
+            .agg(F.count_distinct("row_id").alias("sections"), F.count_distinct("course").alias("courses"),
+                 F.count_distinct("room").alias("rooms")))
+
+
 def top_courses_per_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per semester the ten courses with the highest positive total, ranked."""
     totals = stages.course_totals(_records(spark, data_dir)).where(F.col("total_enrolled") > 0)
@@ -315,3 +329,11 @@ CROSS_FEED_ROOM_GAP_SQL = (
     "WHERE semester IS NOT NULL AND room <> '' AND NOT EXISTS ("
     f"SELECT 1 FROM class_sections c WHERE {q.located('c.location')} "
     f"AND {q.compact('c.semester')} = d.semester AND {q.strip('c.location')} = d.room)")
+
+INSTRUCTOR_LOAD_SQL = (
+    "SELECT semester, instructor, CAST(count(DISTINCT row_id) AS BIGINT) AS sections, "
+    "CAST(count(DISTINCT course) AS BIGINT) AS courses, CAST(count(DISTINCT room) AS BIGINT) AS rooms FROM ("
+    f"SELECT {q.compact('semester')} AS semester, {q.strip('instructor')} AS instructor, row_id, "
+    f"nullif({q.compact('course_code')}, '') AS course, "
+    f"CASE WHEN {q.dept_located('location')} THEN nullif({q.strip('location')}, '') END AS room "
+    "FROM department_sections) WHERE semester IS NOT NULL AND instructor <> '' GROUP BY 1, 2")

@@ -3,11 +3,13 @@ per-file profiles, re-sent lines and late records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termtally.functions.rules import is_located, is_scheduled
-from termtally.functions.text import compacted, count_of, field, split_fields
+from termtally.functions.text import building_of, compacted, count_of, field, split_fields
 from termtally.plans import duckdb_rules as q
 from termtally.session import ensure_checkpoint_dir, new_work_dir
 from termtally.sources import exports, tables
@@ -114,6 +116,19 @@ def semester_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
                         "sections"))
 
 
+def building_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building codes of located class and desk sections that differ from
+    another only in letter case; the reports count them as separate buildings."""
+    located = is_located("location")
+    codes = reduce(DataFrame.unionByName, [
+        table(spark, data_dir).where(located).select(building_of("location").alias("building"))
+        for table in (tables.class_sections, tables.desk_sections)])
+    counted = (codes.groupBy("building").agg(F.count(F.lit(1)).alias("sections"))
+               .select("building", F.lower("building").alias("lower_code"), "sections"))
+    return (counted.withColumn("_codes", F.count(F.lit(1)).over(Window.partitionBy("lower_code")))
+            .where(F.col("_codes") > 1).drop("_codes"))
+
+
 _CLASS_FIELDS = f"(SELECT *, {q.fields('line')} AS f FROM class_lines)"
 
 MALFORMED_LINE_QUARANTINE_SQL = (
@@ -151,3 +166,9 @@ SEMESTER_SPELLING_VARIANTS_SQL = (
     "CAST(count(*) AS BIGINT) AS sections FROM ("
     f"SELECT {q.compact('semester')} AS semester_key, semester FROM class_sections "
     "WHERE semester IS NOT NULL) GROUP BY 1 HAVING count(DISTINCT semester) >= 2")
+
+BUILDING_CODE_COLLISIONS_SQL = (
+    "SELECT building, lower_code, sections FROM (SELECT *, count(*) OVER (PARTITION BY lower_code) AS codes FROM ("
+    "SELECT building, lower(building) AS lower_code, CAST(count(*) AS BIGINT) AS sections FROM ("
+    f"SELECT {q.building('location')} AS building FROM (SELECT location FROM class_sections UNION ALL "
+    f"SELECT location FROM desk_sections) WHERE {q.located('location')}) GROUP BY 1)) WHERE codes > 1")

@@ -7,17 +7,19 @@ Each job writes below one output folder, refusing to overwrite anything:
   read it back, which cuts the lineage and means a lost executor never
   re-runs the scan of the export;
 * ``first_level``          the same rows in the saved-aggregate text layout;
+* ``report.parquet``       the typed final report, computed once;
 * ``report``               one text line per semester, in semester byte order;
 * ``*_rejected``           rows that the text layouts cannot hold without
   ambiguity (for example a room named ``ZH 445/3``), kept as Parquet with
   the reason instead of being written as misleading text.
 
-The returned DataFrame is the final report computed from the saved typed
-first level.  Any failing step raises and stops the run.
+The returned DataFrame is the saved final report.  Any failing step raises and stops the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,13 @@ def _first_level(spark, first: DataFrame, out: str, layout: text.Layout) -> Data
     return saved
 
 
-def _final(lines: DataFrame, out: str) -> None:
-    text.write_report_setting_aside(lines, f"{out}/report", f"{out}/report_rejected")
+def save_report(spark: SparkSession, report: DataFrame, lines: Callable[[DataFrame], DataFrame],
+                out: str) -> DataFrame:
+    """Compute a final report once: save it typed, write its text lines from
+    what was saved, and return that."""
+    saved = save_table(spark, report, f"{out}/report.parquet")
+    text.write_report_setting_aside(lines(saved), f"{out}/report", f"{out}/report_rejected")
+    return saved
 
 
 def popular_course_lines(report: DataFrame) -> DataFrame:
@@ -97,43 +104,33 @@ def capacity_band_lines(report: DataFrame) -> DataFrame:
 def run_popular_course(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Class records -> course totals -> most popular course per semester."""
     first = _first_level(spark, stages.course_totals(records), out, text.COURSE_TOTALS)
-    report = stages.most_popular(first)
-    _final(popular_course_lines(report), out)
-    return report
+    return save_report(spark, stages.most_popular(first), popular_course_lines, out)
 
 
 def run_building_weekdays(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Class records -> building day sets -> busiest buildings per semester."""
     first = _first_level(spark, stages.building_day_sets(records), out, text.BUILDING_DAYS)
-    report = stages.busiest(first)
-    _final(busiest_buildings_lines(report), out)
-    return report
+    return save_report(spark, stages.busiest(first), busiest_buildings_lines, out)
 
 
 def run_fewest_rooms(spark: SparkSession, dept_records: DataFrame, out: str) -> DataFrame:
     """Department records -> room lists -> departments with the fewest rooms."""
     first = _first_level(spark, stages.department_room_sets(dept_records), out,
                          text.DEPARTMENT_ROOMS)
-    report = stages.fewest(first)
-    _final(fewest_rooms_lines(report), out)
-    return report
+    return save_report(spark, stages.fewest(first), fewest_rooms_lines, out)
 
 
 def run_capacity_band(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Class records -> building capacity -> buildings in the 100-150 band."""
     first = _first_level(spark, stages.building_capacity_totals(records), out,
                          text.BUILDING_CAPACITY)
-    report = stages.in_band(first)
-    _final(capacity_band_lines(report), out)
-    return report
+    return save_report(spark, stages.in_band(first), capacity_band_lines, out)
 
 
 def run_busiest_weekdays(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Class records -> weekday counts -> three busiest weekdays."""
     first = _first_level(spark, stages.weekday_counts(records), out, text.WEEKDAY_COUNTS)
-    report = stages.top_weekdays(first)
-    _final(busiest_weekdays_lines(report), out)
-    return report
+    return save_report(spark, stages.top_weekdays(first), busiest_weekdays_lines, out)
 
 
 def popular_course_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -65,45 +65,39 @@ def saved_weekday_counts(saved: DataFrame) -> DataFrame:
             .select("semester", F.col("entity").alias("day"), F.col("total").alias("meetings")))
 
 
-def _finish(spark, report: DataFrame, lines, out: str) -> DataFrame:
-    saved = report_jobs.save_table(spark, report, f"{out}/report.parquet")
-    text.write_report_setting_aside(lines(saved), f"{out}/report", f"{out}/report_rejected")
-    return saved
-
-
 def popular_course_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Most popular course per semester from saved course totals."""
     out = out or new_work_dir(spark, "popular_course_resume")
     report = stages.most_popular(saved_course_totals(_saved(spark, data_dir)))
-    return _finish(spark, report, report_jobs.popular_course_lines, out)
+    return report_jobs.save_report(spark, report, report_jobs.popular_course_lines, out)
 
 
 def building_weekdays_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Busiest buildings per semester from saved building day sets."""
     out = out or new_work_dir(spark, "building_weekdays_resume")
     report = stages.busiest(saved_building_days(_saved(spark, data_dir)))
-    return _finish(spark, report, report_jobs.busiest_buildings_lines, out)
+    return report_jobs.save_report(spark, report, report_jobs.busiest_buildings_lines, out)
 
 
 def fewest_rooms_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Departments with the fewest rooms per semester from saved room lists."""
     out = out or new_work_dir(spark, "fewest_rooms_resume")
     report = stages.fewest(saved_department_rooms(_saved(spark, data_dir)))
-    return _finish(spark, report, report_jobs.fewest_rooms_lines, out)
+    return report_jobs.save_report(spark, report, report_jobs.fewest_rooms_lines, out)
 
 
 def capacity_band_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Buildings in the capacity band per semester from saved totals."""
     out = out or new_work_dir(spark, "capacity_band_resume")
     report = stages.in_band(saved_building_capacity(_saved(spark, data_dir)))
-    return _finish(spark, report, report_jobs.capacity_band_lines, out)
+    return report_jobs.save_report(spark, report, report_jobs.capacity_band_lines, out)
 
 
 def busiest_weekdays_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Three busiest weekdays per semester from saved weekday counts."""
     out = out or new_work_dir(spark, "busiest_weekdays_resume")
     report = stages.top_weekdays(saved_weekday_counts(_saved(spark, data_dir)))
-    return _finish(spark, report, busiest_weekdays_lines, out)
+    return report_jobs.save_report(spark, report, busiest_weekdays_lines, out)
 
 
 def course_totals_catch_up(spark: SparkSession, data_dir: str, out: str | None = None,

@@ -85,7 +85,7 @@ def saved_lines_from_text(spark, path: str, layout: Layout) -> DataFrame:
     """Text files written by :func:`write_aggregate` as saved-aggregate rows
     (``line_id``, ``layout``, ``line``), ready for :func:`read_aggregate` or
     the resume jobs."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(layout.name).alias("layout"), F.col("value").alias("line"))
 
@@ -176,6 +176,9 @@ def write_aggregate_setting_aside(df: DataFrame, path: str, rejected_path: str,
     the typed rows that cannot (with the reason) as Parquet at
     ``rejected_path``, so no row is lost."""
     lines = aggregate_lines(df, layout)
+    if layout not in (BUILDING_DAYS, DEPARTMENT_ROOMS):
+        unread = F.when(count_of(F.col(layout.value).cast("string")).isNull(), F.lit("total exceeds a count"))
+        lines = lines.withColumn("problem", F.coalesce("problem", unread))
     write_lines(lines.where(F.col("problem").isNull()), path)
     (lines.where(F.col("problem").isNotNull()).drop("line")
           .write.mode("errorifexists").parquet(rejected_path))

@@ -108,7 +108,7 @@ def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` is unique per line but only increasing within a file part;
     ``received_at`` is the file's modification time.
     """
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.col("_metadata.file_name").alias("source_file"),
                     F.col("_metadata.file_modification_time").alias("received_at"),

@@ -15,6 +15,7 @@ DEPARTMENT_LINES = "department_lines"
 CLASS_SECTIONS = "class_sections"
 DEPARTMENT_SECTIONS = "department_sections"
 SAVED_AGGREGATES = "saved_aggregates"
+DESK_SECTIONS = "desk_sections"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -45,3 +46,7 @@ def department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SAVED_AGGREGATES)
+
+
+def desk_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, DESK_SECTIONS)

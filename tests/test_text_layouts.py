@@ -149,6 +149,6 @@ def test_report_job_refuses_existing_output(spark, sf0001):
     out = _new_path("job")
     report_jobs.capacity_band_report(spark, sf0001, out)
     assert sorted(os.listdir(out)) == ["first_level", "first_level.parquet", "first_level_rejected",
-                                       "report", "report_rejected"]
+                                       "report", "report.parquet", "report_rejected"]
     with pytest.raises(Exception):
         report_jobs.capacity_band_report(spark, sf0001, out)
