@@ -23,8 +23,7 @@ def test_no_python_evaluation(spark, sf0001, job):
         assert node not in plan
 
 
-@pytest.mark.parametrize("job", [reports.most_popular_course, reports.busiest_buildings,
-                                 reports.busiest_weekdays])
+@pytest.mark.parametrize("job", [reports.most_popular_course, reports.busiest_weekdays])
 def test_partial_top_k_before_shuffle(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert plan.count("WindowGroupLimit") >= 2
@@ -63,3 +62,9 @@ def test_report_shuffle_counts(spark, sf0001, job, shuffles):
     import re
     plan = _plan(job(spark, sf0001))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
+
+
+@pytest.mark.parametrize("job", [reports.busiest_buildings, reports.departments_with_fewest_rooms])
+def test_ties_are_not_gathered_by_semester(spark, sf0001, job):
+    """A window would bring all tied rows of a semester into one task."""
+    assert "Window" not in _plan(job(spark, sf0001))
