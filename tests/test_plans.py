@@ -58,10 +58,13 @@ def test_no_job_funnels_into_one_partition(spark, sf0001):
 ], ids=lambda v: getattr(v, "__name__", str(v)))
 def test_report_shuffle_counts(spark, sf0001, job, shuffles):
     """One shuffle for the first level, one to the per-semester step; the
-    distinct room count adds one on (semester, department, room)."""
+    distinct room count adds one on (semester, department, room).  Reused
+    shuffles run once."""
     import re
-    plan = _plan(job(spark, sf0001))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
+    df = job(spark, sf0001)
+    df.collect()
+    executed = _plan(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning", executed)) - executed.count("ReusedExchange") == shuffles
 
 
 @pytest.mark.parametrize("job", [reports.busiest_buildings, reports.departments_with_fewest_rooms])
