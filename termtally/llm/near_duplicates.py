@@ -10,8 +10,8 @@ texts connected by links.
 
 Equal texts are collapsed first.  Within a bucket every text is compared with
 the smallest one, which joins most near copies.  Texts that it leaves outside a
-bucket's largest class are then held against the bucket in blocks, except where
-the triangle inequality rules a link out: one less the similarity is a distance,
+bucket's largest class are then held against the bucket, a block of them against a block
+of the bucket at a time, except where the triangle inequality rules a link out: one less the similarity is a distance,
 so two texts of one link lie about equally far from a third.  Only links leave a
 block, never pairs.
 
@@ -36,7 +36,7 @@ SIMILAR = 0.8
 #: one half, and on none of twelve bands with one of 1 in 5,000.
 BANDS, DRAWS = 12, 3
 SLOTS = 1 << 18
-#: Texts of a bucket that are compared in one task.
+#: Texts of a bucket on either side of one comparison, about.
 BLOCK = 500
 
 _TABLE = 1 << 16
@@ -220,15 +220,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"),
                                   F.sum("count").alias("size"))
             .where("n > 1").select(*bucket, F.col("main.component").alias("main"),
-                                   F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+                                   F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+                                   F.ceil((F.col("size") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
     left = (placed.where("text_id != pivot").join(main, bucket)
             .join(vectors.withColumnRenamed("doc_id", "text_id"), "text_id")
-            .select(*bucket, "text_id", "component", "near", "vector", "blocks",
+            .select(*bucket, "text_id", "component", "near", "vector", "blocks", "query_blocks",
                     (F.col("component") != F.col("main")).alias("apart")).checkpoint())
-    queries = (left.where("apart").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .groupBy(*bucket, "block"))
+    dealt = lambda to: F.pmod(F.xxhash64("text_id"), to).cast("int")
+    every = lambda to: F.explode(F.sequence(F.lit(0), F.col(to) - 1))
     again = spark.createDataFrame([], left.schema).unionAll(left)  # columns of its own for the cogroup
-    rows = again.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int")).groupBy(*bucket, "block")
+    queries = (left.where("apart").withColumn("query_block", dealt("query_blocks")).withColumn("block", every("blocks"))
+               .groupBy(*bucket, "query_block", "block"))
+    rows = (again.withColumn("query_block", every("query_blocks")).withColumn("block", dealt("blocks"))
+            .groupBy(*bucket, "query_block", "block"))
     late = queries.cogroup(rows).applyInArrow(_links_between, "a long, b long, near double")
     classes = _classes(first.unionByName(late))
     named = (distinct.select("key", "key2", "text_id").join(classes, "text_id", "left")

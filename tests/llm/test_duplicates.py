@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import functions as F
 
 from termtally.llm import decontamination, fingerprints, licenses, near_duplicates, substring_dedup
@@ -10,6 +11,14 @@ from termtally.llm.native_words import folded_words
 WORDS = [f"w{i}" for i in range(4000)]
 
 
+class Sizes(AccumulatorParam):
+    def zero(self, value):
+        return []
+
+    def addInPlace(self, a, b):
+        return a + b
+
+
 def text_of(seed, size):
     return " ".join(np.random.default_rng(seed).choice(WORDS, size))
 
@@ -55,6 +64,24 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_texts_that_stay_apart_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    compare, sizes = near_duplicates._links_between, spark.sparkContext.accumulator([], Sizes())
+
+    def watched(queries, rows):
+        sizes.add([max(queries.num_rows, rows.num_rows)])
+        return compare(queries, rows)
+
+    monkeypatch.setattr(near_duplicates, "_links_between", watched)
+    shared, near = text_of(1, 1200), text_of(2, 40)
+    rows = [(i, f"{shared} {text_of(100 + i, 40)}") for i in range(150)]
+    rows += [(200 + i, f"{shared} {edited(near, 1, i)}") for i in range(3)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(150)} | {200: 200, 201: 200, 202: 200}
+    assert sizes.value and max(sizes.value) <= 40
+
+
 def test_draws_agree_as_often_as_weighted_jaccard_says():
     random = np.random.default_rng(3)
     shingle = np.sort(random.integers(0, 2**63, 200).astype(np.uint64))
