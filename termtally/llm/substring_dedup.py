@@ -2,7 +2,9 @@
 
 Runs of 13 words are the edges of a de Bruijn graph.  Edges are dealt out by the
 smallest hash of the four-word runs inside them, so the edges of a path mostly
-stay together.  Where an edge occurs first is its source coordinate.  Repeated
+stay together.  Windows around a frequent phrase would crowd one group, so they are
+counted first and dealt out by their own hash instead; equal windows still meet.
+Where an edge occurs first is its source coordinate.  Repeated
 edges that follow each other in a document and at their source alike form a
 path without branches and are compacted to one span; joined by document, spans
 cover what is removed.
@@ -33,6 +35,10 @@ GROUP_BYTES = 16 << 20
 #: Groups at least, so that small inputs use many tasks too.
 GROUPS = 256
 
+#: Slots of phrases for each group.  Edges of a slot with more than ``CROWDED`` of
+#: them, about a fifth of a full group, are spread over all groups.
+SLOTS, CROWDED = 16, 1 << 19
+
 #: Bytes of text whose repeats a task settles itself.
 SLICE_BYTES = 4 << 20
 
@@ -79,26 +85,46 @@ def _repeated(edge: np.ndarray, doc: np.ndarray, place: np.ndarray):
     return order, doc[first] < doc, order[first]
 
 
-def _edges(parts: int, window: int):
+def _windows(batches, window: int):
+    """For each slice of texts: hash, smallest hash inside, first word, document
+    and place of every window, and which repeat one of the slice."""
+    for batch, column in slices(batches, limit=SLICE_BYTES):
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        words = words_of(column)
+        hashes = word_hashes(words)
+        edge, at = phrase_hashes(words, hashes, window)
+        if not len(edge):
+            continue
+        anchors = np.full(len(hashes), np.iinfo(np.uint64).max)
+        short, where = phrase_hashes(words, hashes, min(ANCHOR, window))
+        anchors[where] = short
+        width, reach = window - min(ANCHOR, window) + 1, 1
+        while reach < width:
+            step = min(reach, width - reach)
+            anchors[:-step] = np.minimum(anchors[:-step], anchors[step:])
+            reach += step
+        doc, place = ids[words.doc[at]], words.position[at].astype(np.int32)
+        yield edge, anchors[at], at, doc, place, _repeated(edge, doc, place)
+
+
+def _crowded(docs: DataFrame, slots: int, window: int) -> np.ndarray:
+    """Slots of phrases with too many edges for one group."""
+    def count(batches):
+        seen = np.zeros(slots, np.int64)
+        for _, anchor, _, _, _, (order, later, _) in _windows(batches, window):
+            seen += np.bincount((anchor[order[~later]] % np.uint64(slots)).astype(np.int64), minlength=slots)
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(seen[slot])], names=["slot", "n"])
+
+    found = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") > CROWDED).select("slot").toArrow().column("slot").to_numpy()
+
+
+def _edges(parts: int, window: int, crowded: np.ndarray):
     def run(batches):
-        for batch, column in slices(batches, limit=SLICE_BYTES):
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            words = words_of(column)
-            hashes = word_hashes(words)
-            edge, at = phrase_hashes(words, hashes, window)
-            if not len(edge):
-                continue
-            anchors = np.full(len(hashes), np.iinfo(np.uint64).max)
-            short, where = phrase_hashes(words, hashes, min(ANCHOR, window))
-            anchors[where] = short
-            width, reach = window - min(ANCHOR, window) + 1, 1
-            while reach < width:
-                step = min(reach, width - reach)
-                anchors[:-step] = np.minimum(anchors[:-step], anchors[step:])
-                reach += step
-            part = (anchors[at] % np.uint64(parts)).astype(np.int32)
-            doc, place = ids[words.doc[at]], words.position[at].astype(np.int32)
-            order, later, source = _repeated(edge, doc, place)
+        for edge, anchor, at, doc, place, (order, later, source) in _windows(batches, window):
+            spread = np.isin((anchor % np.uint64(parts * SLOTS)).astype(np.int64), crowded)
+            part = (np.where(spread, edge, anchor) % np.uint64(parts)).astype(np.int32)
             settled = order[later]
             yield from _span_rows(_spans(doc[settled], place[settled], at[source[later]]), parts)
             rest = np.sort(order[~later])
@@ -151,9 +177,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     of a passage.  Spans may touch or overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(GROUPS, size // GROUP_BYTES)
-    return (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-            .select(F.col("doc_id").cast("long"), "text")
-            .transform(in_small_batches).mapInArrow(_edges(parts, window), _EDGES)
+    texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+             .select(F.col("doc_id").cast("long"), "text").transform(in_small_batches))
+    crowded = _crowded(texts, parts * SLOTS, window)
+    return (texts.mapInArrow(_edges(parts, window, crowded), _EDGES)
             .groupBy("part").applyInArrow(_compare, _SPANS)
             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
 

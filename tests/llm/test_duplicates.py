@@ -1,12 +1,14 @@
 """Passages, near duplicates, fingerprints, licenses and benchmark leaks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import functions as F
 
 from termtally.llm import decontamination, fingerprints, licenses, near_duplicates, substring_dedup
 from termtally.llm.native_words import folded_words
+from termtally.llm.words import phrase_hashes, word_hashes, words_of
 
 WORDS = [f"w{i}" for i in range(4000)]
 
@@ -45,6 +47,26 @@ def test_repeated_passages_equal_brute_force(spark):
     assert substring_dedup.without_repeats(docs.where("false")).count() == 0
 
 
+def test_windows_around_a_frequent_phrase_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED", 300, raising=False)
+    compare, sizes = substring_dedup._compare, spark.sparkContext.accumulator([], Sizes())
+
+    def watched(group):
+        sizes.add([sum(len(x.as_py() or b"") // 8 for x in group.column("edges"))])
+        return compare(group)
+
+    monkeypatch.setattr(substring_dedup, "_compare", watched)
+    words = words_of(pa.array([" ".join(WORDS)], pa.large_string()))
+    hashes, at = phrase_hashes(words, word_hashes(words), substring_dedup.ANCHOR)
+    phrase = " ".join(WORDS[at[hashes.argmin()]:][:substring_dedup.ANCHOR])
+    rows = [(i, f"{text_of(i, 12)} {phrase} {text_of(1000 + i, 12)}") for i in range(300)]
+    rows += [(300 + i, text_of(2000 + i, 3) + " " + rows[i][1]) for i in range(20)]
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force_removal(rows, substring_dedup.WINDOW)
+    assert max(sizes.value) <= 300
+
+
 def edited(text, places, seed):
     words = text.split()
     for i in np.random.default_rng(seed).choice(len(words), places, replace=False):
