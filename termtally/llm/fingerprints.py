@@ -4,8 +4,10 @@ A text is read as pieces: words, cut after every eight characters.  A run of
 three pieces is an anchor if the smallest of its piece hashes is the first or
 the last.  That depends on nothing outside the run, so an edit changes only the
 anchors that touch it, and equal passages have equal anchors wherever they
-stand.  A fingerprint keeps the 64 smallest anchor hashes; two fingerprints
-estimate the share of anchors that their texts have in common.
+stand.  ``anchor_places`` gives all anchors with their positions, and
+``shared_passages`` finds by them where two texts agree, however long they are.
+A fingerprint keeps the 64 smallest anchor hashes; two fingerprints estimate the
+share of anchors that their texts have in common.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ SKETCH = 64
 RANGE_ROWS, RANGES = 2_000, 1_000_000
 
 
-def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
-    """``docs`` with array ``out``: the smallest anchor hashes of the text, in
-    order.  Marks before and after the pieces give short and empty texts anchors
-    too; a null text counts as empty.  A column ``out`` in ``docs`` is replaced."""
+def with_places(docs: DataFrame, text: str, out: str) -> DataFrame:
+    """``docs`` with array ``out``: hash and position of every anchor of the
+    text, in order.  The position is the number of the anchor's first piece, from
+    0.  Marks before and after the pieces give short and empty texts anchors too;
+    one that begins in a mark has a negative position.  A null text counts as
+    empty.  A column ``out`` in ``docs`` is replaced."""
     hashes = F.col("_hashes")
     pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0))
     edge = F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))
@@ -32,11 +36,37 @@ def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
     def anchor(first: Column, i: Column) -> Column:
         middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
         return F.when((first <= middle) | (last <= middle),
-                      F.shiftrightunsigned(F.xxhash64(first, middle, last), 32))
+                      F.struct(F.xxhash64(first, middle, last).alias("anchor"), (i - 2).alias("position")))
 
     runs = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), anchor)
-    anchors = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, SKETCH)
-    return hashed.withColumn(out, anchors).drop("_hashes")
+    return hashed.withColumn(out, F.array_compact(runs)).drop("_hashes")
+
+
+def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
+    """``docs`` with array ``out``: the smallest anchor hashes of the text, in
+    order, 32 bits of each.  A column ``out`` in ``docs`` is replaced."""
+    short = F.transform(F.col("_places.anchor"), lambda x: F.shiftrightunsigned(x, 32))
+    anchors = F.slice(F.sort_array(F.array_distinct(short)), 1, SKETCH)
+    return with_places(docs, text, "_places").withColumn(out, anchors).drop("_places")
+
+
+def anchor_places(docs: DataFrame) -> DataFrame:
+    """Every anchor of ``docs`` (doc_id, text): doc_id, anchor and position."""
+    # Without "outer", Spark filters by the array's size first and hashes all pieces anew for each anchor.
+    return (with_places(docs.select("doc_id", "text"), "text", "places")
+            .select("doc_id", F.inline_outer("places")).where(F.col("anchor").isNotNull()))
+
+
+def shared_passages(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """Where texts of ``docs`` and ``others`` (doc_id, text) have anchors in common.
+
+    One row for each doc_id, other_id and shift, by how many pieces the passage
+    stands later in the other text: n_anchors, and first and last, the positions
+    of the first and last common anchor in the text of doc_id."""
+    other = anchor_places(others).select("anchor", F.col("doc_id").alias("other_id"), F.col("position").alias("_at"))
+    return (anchor_places(docs).join(other, "anchor")
+            .groupBy("doc_id", "other_id", (F.col("_at") - F.col("position")).alias("shift"))
+            .agg(F.count("*").alias("n_anchors"), F.min("position").alias("first"), F.max("position").alias("last")))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -128,6 +128,18 @@ def test_next_document_and_likeness(spark, monkeypatch):
         assert row.low <= row.near <= row.high
 
 
+def test_short_passage_is_found_in_long_texts(spark):
+    shared = text_of(1, 100)
+    docs = spark.createDataFrame([(1, f"{text_of(2, 20_000)} {shared} {text_of(3, 20_000)}")], "doc_id long, text string")
+    others = spark.createDataFrame([(2, f"{text_of(4, 30_000)} {shared} {text_of(5, 9_000)}"), (3, None)],
+                                   "doc_id long, text string")
+    found = fingerprints.shared_passages(docs, others).where("n_anchors > 20").collect()
+    assert [(r.doc_id, r.other_id, r["shift"]) for r in found] == [(1, 2, 10_000)]
+    assert 20_000 <= found[0]["first"] < 20_010 and 20_085 < found[0]["last"] < 20_100
+    sketches = fingerprints.with_anchors(docs.unionByName(others), "text", "anchors").orderBy("doc_id").collect()
+    assert not set(sketches[0].anchors) & set(sketches[1].anchors)
+
+
 def test_licenses(spark):
     notice = licenses.NOTICES["mit"]
     rows = [(1, "Under the MIT License. mit-license"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"), (3, None), (4, ""),
