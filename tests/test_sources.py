@@ -21,14 +21,16 @@ def _records(df):
 
 
 def test_text_files_match_line_tables(spark):
-    for ending in ("\n", "\r\n"):
-        path = _write("classes.csv", CLASS_LINES, ending)
-        from_text = exports.read_class_schedule_text(spark, path)
-        from_table = exports.read_class_schedule(lines_df(spark, CLASS_LINES))
-        assert _records(from_text) == _records(from_table)
-        path = _write("departments.csv", DEPARTMENT_LINES, ending)
+    # Only a line feed ends a line, so a carriage return before it belongs to the line.
+    for kept in ("", "\r"):
+        classes = [line + kept for line in CLASS_LINES]
+        path = _write("classes.csv", classes, "\n")
+        assert (_records(exports.read_class_schedule_text(spark, path))
+                == _records(exports.read_class_schedule(lines_df(spark, classes))))
+        departments = [line + kept for line in DEPARTMENT_LINES]
+        path = _write("departments.csv", departments, "\n")
         assert (_records(exports.read_department_schedule_text(spark, path))
-                == _records(exports.read_department_schedule(lines_df(spark, DEPARTMENT_LINES))))
+                == _records(exports.read_department_schedule(lines_df(spark, departments))))
 
 
 def test_text_lines_carry_their_file(spark):
