@@ -43,6 +43,12 @@ def meeting_days(code: Column | str) -> Column:
     return F.regexp_extract_all(c, F.lit("(?s)."), 0)
 
 
+def day_set(days: Column | str = "days") -> Column:
+    """Sorted array of the distinct days of a meeting pattern; null for a
+    pattern without a day code."""
+    return F.array_sort(F.array_distinct(meeting_days(day_code(days))))
+
+
 def week_position(day: Column | str) -> Column:
     """Sort key of a day: its 1-based place in WEEK, 8 for other characters."""
     d = F.col(day) if isinstance(day, str) else day

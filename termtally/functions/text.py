@@ -26,6 +26,9 @@ _BUILDING_PATTERN = r"^[^ \t\n\x0B\f\r]*"
 # A count: optional sign, then one or more ASCII digits, nothing else.
 _COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
+# A time of day: hours 00 to 23 and minutes 00 to 59, nothing else.
+_TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,6 +58,20 @@ def room_of(location: Column | str) -> Column:
     return strip_controls(location)
 
 
+def room_name(location: Column | str) -> Column:
+    """A location with each run of whitespace as one space and none at the
+    ends, so ``'KRL  538'`` and ``' KRL 538'`` are one room."""
+    return F.btrim(F.regexp_replace(_col(location), _WHITESPACE_RUN, " "), F.lit(" "))
+
+
+def minute_of_day(time: Column | str) -> Column:
+    """Minutes since midnight of a time written as four digits (``'0930'``),
+    or null for anything else."""
+    t = _col(time)
+    minutes = F.substring(t, 1, 2).try_cast("int") * 60 + F.substring(t, 3, 2).try_cast("int")
+    return F.when(t.rlike(_TIME_PATTERN), minutes)
+
+
 def count_of(c: Column | str) -> Column:
     """Convert a count written as text into an int, or null.
 

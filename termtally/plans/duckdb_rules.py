@@ -62,6 +62,20 @@ def chars(x: str) -> str:
     return f"regexp_extract_all({x}, '(?s).')"
 
 
+def day_set(d: str) -> str:
+    """Sorted distinct days of a meeting pattern."""
+    return f"list_sort(list_distinct({chars(day_code(d))}))"
+
+
+def room_name(x: str) -> str:
+    return rf"trim(regexp_replace({x}, '[ \t\n\v\f\r]+', ' ', 'g'), ' ')"
+
+
+def minute(t: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({t}, '([01][0-9]|2[0-3])[0-5][0-9]') "
+            f"THEN CAST(left({t}, 2) AS INTEGER) * 60 + CAST(right({t}, 2) AS INTEGER) END)")
+
+
 def week_position(d: str) -> str:
     return f"(CASE WHEN strpos('{WEEK}', {d}) > 0 THEN strpos('{WEEK}', {d}) ELSE 8 END)"
 
@@ -95,6 +109,14 @@ def department_records(lines_table: str = "department_lines", extra: str = "") -
             f"FROM (SELECT *, {fields('line')} AS f FROM {lines_table}) WHERE len(f) = 11")
 
 
+def meeting_records(lines: str, width: int, positions: list[int], keep: str) -> str:
+    """SELECT of when and where lines of ``width`` fields meet; ``positions``
+    (from 1) are those of semester, location, days, start and end."""
+    names = ["semester", "location", "days", "start_time", "end_time"]
+    columns = ", ".join(f"f[{at}] AS {name}" for at, name in zip(positions, names))
+    return f"SELECT {keep}, {columns} FROM (SELECT *, {fields('line')} AS f FROM ({lines})) WHERE len(f) = {width}"
+
+
 def course_totals(records: str) -> str:
     """(semester, course, total_enrolled) over a records subquery."""
     return (f"SELECT {compact('semester')} AS semester, {compact('course')} AS course, "
@@ -110,6 +132,14 @@ def meetings(records: str, keep: str = "semester, location") -> str:
             f"WHERE {located('location')} AND {scheduled('days')}) WHERE code IS NOT NULL")
 
 
+def placed_sections(rows: str, keep: str) -> str:
+    """Located, scheduled rows that meet in a room at a usable time."""
+    return (f"SELECT * FROM (SELECT {keep}, {compact('semester')} AS semester, {room_name('location')} AS room, "
+            f"{day_set('days')} AS days, {minute('start_time')} AS start_minute, {minute('end_time')} AS end_minute "
+            f"FROM ({rows}) WHERE {located('location')} AND {scheduled('days')}) "
+            "WHERE contains(room, ' ') AND end_minute > start_minute")
+
+
 def building_days(records: str) -> str:
     return (f"SELECT semester, building, list(day ORDER BY {week_position('day')}, day) AS day_set, "
             f"CAST(count(*) AS BIGINT) AS day_count FROM ("

@@ -25,6 +25,10 @@ CLASS_FIELDS = {"semester": 1, "location": 2, "days": 3, "course": 6,
                 "enrolled": 7, "capacity": 8}
 DEPARTMENT_FIELDS = {"semester": 3, "department": 4, "location": 5}
 
+# The fields that say when and where a section meets.
+CLASS_MEETING_FIELDS = {"semester": 1, "location": 2, "days": 3, "start_time": 4, "end_time": 5}
+DEPARTMENT_MEETING_FIELDS = {"semester": 3, "location": 5, "days": 6, "start_time": 7, "end_time": 8}
+
 CLASS = "class"
 DEPARTMENT = "department"
 
@@ -83,6 +87,20 @@ def department_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -
     )
 
 
+def class_meeting_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """When and where each nine-field class line meets (text unchanged)."""
+    return _text_fields(well_formed_rows(lines, CLASS_WIDTH), CLASS_MEETING_FIELDS, keep)
+
+
+def department_meeting_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """When and where each eleven-field department line meets (text unchanged)."""
+    return _text_fields(well_formed_rows(lines, DEPARTMENT_WIDTH), DEPARTMENT_MEETING_FIELDS, keep)
+
+
+def _text_fields(rows: DataFrame, positions: dict[str, int], keep: tuple[str, ...]) -> DataFrame:
+    return rows.select(*keep, *[field(F.col("fields"), at).alias(name) for name, at in positions.items()])
+
+
 def read_class_schedule(lines: DataFrame) -> DataFrame:
     """(line_id, semester, location, days, course, enrolled, capacity) of
     every nine-field line; twice-loaded rows stay twice."""
