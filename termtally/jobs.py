@@ -7,16 +7,23 @@ from termtally.plans import analytics
 from termtally.plans import approx
 from termtally.plans import components
 from termtally.plans import forecast
+from termtally.plans import history
 from termtally.plans import impact
 from termtally.plans import landing
 from termtally.plans import quality
 from termtally.plans import report_jobs
 from termtally.plans import reports
 from termtally.plans import resume
+from termtally.plans import rooms
 from termtally.plans import row_rules
 from termtally.plans import suite
 from termtally.plans import text_io
+from termtally.plans import titles
+from termtally.streaming import bursts
 from termtally.streaming import jobs as stream_jobs
+from termtally.streaming import matches
+from termtally.streaming import resent
+from termtally.streaming import summaries
 
 JOBS = {
         "read_class_schedule": row_rules.read_class_schedule,
@@ -93,4 +100,14 @@ JOBS = {
         "approx_distinct_courses": approx.approx_distinct_courses,
         "room_sharing_components": components.room_sharing_components,
         "enrollment_forecast": forecast.enrollment_forecast,
+        "utilisation_cube": analytics.utilisation_cube,
+        "course_offering_runs": analytics.course_offering_runs,
+        "room_use_report": rooms.room_use_report,
+        "cross_feed_time_clashes": rooms.cross_feed_time_clashes,
+        "enrollment_as_of": history.enrollment_as_of,
+        "course_title_variants": titles.course_title_variants,
+        "room_count_sketches": summaries.room_count_sketches,
+        "resent_lines_stream": resent.resent_lines_stream,
+        "feed_match_stream": matches.feed_match_stream,
+        "upload_bursts": bursts.upload_bursts,
 }

@@ -60,6 +60,18 @@ def building_weekday_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("meetings")))
 
 
+def utilisation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meetings by semester, building and day with all subtotals and the grand
+    total.  A flag tells a column that is summed over from a null value."""
+    keys = {"semester": "all_semesters", "building": "all_buildings", "day": "all_days"}
+    # The cube repeats its input eight times, so meetings are counted first.
+    counted = (stages.building_meetings(_records(spark, data_dir))
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("meetings")))
+    return (counted.cube(*keys)
+            .agg(*[(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()],
+                 F.sum("meetings").alias("meetings")))
+
+
 def section_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolled over offered seats per building and semester."""
     rows = (located_sections(_records(spark, data_dir))
@@ -97,13 +109,31 @@ def _year_of(semester):
     return F.when((F.length(semester) >= 4) & tail.rlike(r"^[0-9]{4}\z"), tail.cast("int"))
 
 
+def _yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment per course title and calendar year."""
+    return (stages.course_totals(_records(spark, data_dir))
+            .withColumn("year", _year_of(F.col("semester")))
+            .where(F.col("year").isNotNull())
+            .groupBy("course", "year")
+            .agg(F.sum("total_enrolled").alias("total_enrolled")))
+
+
+def course_offering_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken runs of years in which each course was taught."""
+    # Within a run the year and its rank grow together, so their difference
+    # stays the same and tells the runs of a course apart.
+    rank = F.row_number().over(Window.partitionBy("course").orderBy("year"))
+    return (_yearly_totals(spark, data_dir)
+            .select("course", "year", (F.col("year") - rank).alias("run"))
+            .groupBy("course", "run")
+            .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+            .select("course", "first_year", "last_year",
+                    (F.col("last_year") - F.col("first_year") + 1).alias("years")))
+
+
 def course_enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly enrollment per course title and the change from the year before."""
-    yearly = (stages.course_totals(_records(spark, data_dir))
-              .withColumn("year", _year_of(F.col("semester")))
-              .where(F.col("year").isNotNull())
-              .groupBy("course", "year")
-              .agg(F.sum("total_enrolled").alias("total_enrolled")))
+    yearly = _yearly_totals(spark, data_dir)
     w = Window.partitionBy("course").orderBy("year")
     prev_year, prev_total = F.lag("year").over(w), F.lag("total_enrolled").over(w)
     return (yearly.withColumn("previous_total",
@@ -238,6 +268,12 @@ BUILDING_WEEKDAY_MEETINGS_SQL = (
     f"SELECT semester, {q.building('location')} AS building, day, CAST(count(*) AS BIGINT) AS meetings "
     f"FROM ({q.meetings(q.TYPED_SECTIONS)}) WHERE semester IS NOT NULL GROUP BY 1, 2, 3")
 
+UTILISATION_CUBE_SQL = (
+    "SELECT semester, building, day, grouping(semester) = 1 AS all_semesters, grouping(building) = 1 AS all_buildings, "
+    "grouping(day) = 1 AS all_days, count(*) AS meetings "
+    f"FROM (SELECT semester, {q.building('location')} AS building, day FROM ({q.meetings(q.TYPED_SECTIONS)})) "
+    "GROUP BY CUBE (semester, building, day) HAVING count(*) > 0")
+
 SECTION_FILL_RATE_SQL = (
     "SELECT semester, building, CAST(sum(enrolled) AS BIGINT) AS enrolled_sum, "
     "CAST(sum(capacity) AS BIGINT) AS capacity_sum, "
@@ -264,6 +300,15 @@ COURSE_ENROLLMENT_TREND_SQL = (
     "a.total_enrolled - b.total_enrolled AS change FROM y a "
     "LEFT JOIN y b ON a.course = b.course AND b.year = a.year - 1")
 
+# A year starts a run if the year before is missing; the run ends before the next gap.
+COURSE_OFFERING_RUNS_SQL = (
+    f"WITH y AS (SELECT course, year FROM ({COURSE_ENROLLMENT_TREND_SQL})), "
+    "firsts AS (SELECT course, year FROM y ANTI JOIN y b ON b.course = y.course AND b.year = y.year - 1), "
+    "lasts AS (SELECT course, year FROM y ANTI JOIN y b ON b.course = y.course AND b.year = y.year + 1) "
+    "SELECT *, last_year - first_year + 1 AS years FROM ("
+    "SELECT f.course, f.year AS first_year, min(l.year) AS last_year "
+    "FROM firsts f JOIN lasts l ON l.course = f.course AND l.year >= f.year GROUP BY ALL)")
+
 DEPARTMENT_ROOM_RANK_SQL = (
     "SELECT semester, department, room_count, "
     "CAST(dense_rank() OVER (PARTITION BY semester ORDER BY room_count) AS INTEGER) AS room_rank "

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from termtally.operators.ranking import max_with_ties, min_with_ties
-from termtally.plans import analytics, impact, quality
+from termtally.plans import analytics, history, impact, quality
 from tests.fixtures import LINE_SCHEMA
 
 
@@ -65,3 +65,47 @@ def test_ties_of_a_whole_group(spark):
                                      F.when(F.col("id") == 7, 2).otherwise(1).alias("n"))
     assert min_with_ties(rows, "semester", "n").count() == 4_999
     assert _rows(max_with_ties(rows, "semester", "n")) == [("Fall2030", 7, 2)]
+
+
+SECTION_SCHEMA = ("section_id bigint, semester string, location string, days string, course string, "
+                  "enrolled string, capacity string")
+
+
+def test_utilisation_cube_tells_nulls_from_totals(spark, tmp_path):
+    _write(spark, tmp_path / "some", "class_sections", [
+        (1, None, "Oak 1", "M", "Logic", "1", "2"),
+        (2, "Fall 2030", "Oak 1", "MM", "Logic", "1", "2"),
+    ], SECTION_SCHEMA)
+    got = analytics.utilisation_cube(spark, str(tmp_path / "some")).collect()
+    assert len(got) == 12
+    assert {(r.semester, r.all_semesters, r.meetings) for r in got if r.all_buildings and r.all_days} == {
+        (None, False, 1), ("Fall 2030", False, 2), (None, True, 3)}
+    _write(spark, tmp_path / "none", "class_sections", [(1, None, None, "M", "Logic", "1", "2")], SECTION_SCHEMA)
+    assert analytics.utilisation_cube(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_course_offering_runs(spark, tmp_path):
+    terms = ["Fall 2030", "Spring 2030", "Fall 2031", "Fall 2033", "Fall 2033", "Fall 33", None]
+    _write(spark, tmp_path, "class_sections", [
+        (i, term, "Oak 1", "M", "Lo gic", "0", None) for i, term in enumerate(terms)], SECTION_SCHEMA)
+    assert _rows(analytics.course_offering_runs(spark, str(tmp_path))) == [
+        ("Logic", 2030, 2031, 2), ("Logic", 2033, 2033, 1)]
+
+
+def test_enrollment_as_of(spark, tmp_path):
+    def received(month, day=1, hour=0):
+        return datetime.datetime(2030, month, day, hour, tzinfo=datetime.timezone.utc)
+    line = "x,{},Oak 1,M,x,x,{},{},9".format
+    _write(spark, tmp_path, "class_lines", [
+        (1, "a", received(1, 31, 23), line("Fall 2030", "Logic", 10)),
+        (1, "a", received(1, 31, 23), line("Fall 2030", "Logic", 10)),
+        (2, "b", received(2), line("Fall 2030", "Art", 5)),
+        (3, "c", received(4), line("Fall 2030", "Logic", -1)),
+        (4, "d", received(5), line("Fall 2030", "Logic", "n/a")),
+        (5, "e", received(6), line("Spring 2031", "Logic", 7)),
+    ], LINE_SCHEMA)
+    month = [datetime.date(2030, m, 1) for m in range(1, 7)]
+    assert _rows(history.enrollment_as_of(spark, str(tmp_path))) == [
+        ("Fall2030", "Art", month[1], 5), ("Fall2030", "Art", month[3], 5),
+        ("Fall2030", "Logic", month[0], 20), ("Fall2030", "Logic", month[1], 20), ("Fall2030", "Logic", month[3], 19),
+        ("Spring2031", "Logic", month[5], 7)]

@@ -1,9 +1,11 @@
 """Streaming jobs: files arriving over several runs give the batch answer,
 with nothing counted twice across restarts."""
 
+import datetime
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ import pyarrow.parquet as pq
 
 from termtally.plans import stages
 from termtally.sources import exports
-from termtally.streaming import jobs, sink
+from termtally.streaming import bursts, jobs, matches, resent, sink, summaries
 from tests.fixtures import CLASS_LINES, DEPARTMENT_LINES, LINE_SCHEMA, line_rows
 
 
@@ -80,7 +82,6 @@ def test_department_rooms_and_malformed(spark):
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 def test_monthly_windows_are_utc_calendar_months(spark, zone):
-    import datetime
     start = datetime.datetime(2030, 1, 31, 23, 30, tzinfo=datetime.timezone.utc)
     rows = line_rows(CLASS_LINES[:4], start=start, step_hours=1)
     src = tempfile.mkdtemp(prefix="termtally-src-")
@@ -151,3 +152,84 @@ def test_half_written_snapshot_is_ignored(spark):
     spark.createDataFrame([(0, 1)], "k long, n long").write.parquet(out + "/snapshots/partial")
     write(spark.createDataFrame([(2, 1)], "k long, n long"), 2)
     assert _rows(sink.current(spark, out, ["k"], ["k", "n"])) == [(0, 1), (1, 1), (2, 1), (9, 1)]
+
+
+def _at(days, seconds=0):
+    return datetime.datetime(2030, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(days=days, seconds=seconds)
+
+
+def test_resent_lines_across_restarts(spark):
+    src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    _write_file(src, "class_1.parquet", [(1, "a", _at(0), "x"), (1, "a", _at(0), "x"), (2, "a", _at(0), "x "),
+                                         (3, "a", _at(1), "")])
+    run = lambda: _rows(resent.stream_resent_lines(spark, src, "class_*.parquet", out, groups=3).select(
+        "line_id", "previous_line_id"))
+    assert run() == []
+    # Exactly the limit after the first line, and one second more.
+    _write_file(src, "class_2.parquet", [(5, "b", _at(91, 1), ""), (4, "b", _at(90), "x"), (6, "b", _at(91, 2), "")])
+    assert run() == [(4, 1), (6, 5)]
+    assert run() == [(4, 1), (6, 5)]
+    _write_file(src, "class_3.parquet", [(7, "c", _at(92), "x"), (8, "c", _at(92), "x")])
+    assert run() == [(4, 1), (6, 5), (7, 4), (8, 7)]
+
+
+def test_resent_lines_forget_old_texts():
+    class State:
+        hasTimedOut = exists = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutTimestamp(self, _):
+            pass
+
+    day, state = 86_400_000_000, State()
+    for first in range(0, 1_000, 100):
+        lines = [(f"text {i}", i, "a", i * day) for i in range(first, first + 100)]
+        list(resent._repeats(None, iter([pd.DataFrame(lines, columns=["text", "line_id", "source_file", "at"])]), state))
+        assert len(state.get[0]) == 91
+
+
+def test_matches_of_two_feeds_across_restarts(spark):
+    src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    class_line = "1,Fall 2030,Oak 1,{},0900,1000,Logic,1,2".format
+    department_line = "1,x,x,Fall2030,MTH,Oak  1,{},0900,{},x,1".format
+    run = lambda: _rows(matches.stream_feed_matches(spark, src, "class_*.parquet", "dept_*.parquet", out).select(
+        "class_line_id", "department_line_id"))
+    _write_file(src, "class_1.parquet", [(1, "a", _at(0), class_line("MW")), (1, "a", _at(0), class_line("MW")),
+                                         (2, "a", _at(0), class_line("F-M"))])
+    _write_file(src, "dept_1.parquet", [(1, "d", _at(0), department_line("M", 1000))])
+    assert run() == []
+    _write_file(src, "dept_2.parquet", [(2, "d", _at(90), department_line("WM", 1015)),
+                                        (3, "d", _at(90, 1), department_line("WM", 1015))])
+    _write_file(src, "class_2.parquet", [(3, "a", _at(91), class_line("MWW"))])
+    assert run() == [(1, 2), (3, 2), (3, 3)]
+    assert run() == [(1, 2), (3, 2), (3, 3)]
+
+
+def test_late_line_joins_two_bursts(spark):
+    src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    line = "1,Fall 2030,x,x,x,x,x,x,x"
+    run = lambda: sorted((r.n, r.records) for r in bursts.stream_upload_bursts(
+        spark, src, "class_*.parquet", out).select(
+            ((F.unix_seconds("burst_end") - F.unix_seconds("burst_start"))).alias("n"), "records").collect())
+    _write_file(src, "class_1.parquet", [(1, "a", _at(0), line), (2, "a", _at(1), line), (3, "a", _at(2, 1), line),
+                                         (4, "a", _at(4, 1), line), (5, "a", _at(9), "too,short")])
+    assert run() == [(0, 1), (0, 1), (86400, 2)]
+    _write_file(src, "class_2.parquet", [(6, "b", _at(3, 1), line), (6, "b", _at(3, 1), line)])
+    assert run() == [(86400, 2), (172800, 4)]
+
+
+def test_room_summaries_add_up(spark):
+    src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    rows = lambda first, last: [(i, f"file {first}", _at(0), f"1,x,x,Fall 2030,{'MTH' if i % 3 else 'ART'},Oak {i},x,x,x,x,x")
+                                for i in range(first, last)]
+    _write_file(src, "dept_1.parquet", rows(0, 900))
+    summaries.add_room_summaries(spark, src, "dept_*.parquet", out)
+    # The second file repeats a third of the first; the third is the second, sent again.
+    _write_file(src, "dept_2.parquet", rows(600, 1_500))
+    _write_file(src, "dept_3.parquet", rows(600, 1_500))
+    summaries.add_room_summaries(spark, src, "dept_*.parquet", out)
+    counts = dict(_rows(summaries.estimated_room_counts(spark, out)))
+    assert abs(counts["MTH"] - 1_000) <= 50 and abs(counts["ART"] - 500) <= 25
+    assert spark.read.parquet(out + "/summaries").select(F.max(F.length("rooms"))).first()[0] < 5_000
