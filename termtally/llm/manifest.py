@@ -21,12 +21,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtally.session import ensure_checkpoint_dir
+from termtally.session import new_work_dir
 
 FAN_OUT = 3
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _NODE = ["group", "at"]
+_PROOF = "array<struct<before: binary, after: binary>>"
 
 
 def hex_text(digest: Column) -> Column:
@@ -51,6 +52,15 @@ def root_from(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: _digest(hex_text(F.concat(step["before"], node, step["after"]))))
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.  Unlike
+    a checkpoint, this keeps nothing that the planner has inferred about the rows, which
+    would grow from level to level."""
+    path = new_work_dir(df.sparkSession, "manifest")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _placed(rows: DataFrame) -> DataFrame:
     """Add each row's place in its group (``at``) and the group's size (``n``).
 
@@ -61,7 +71,7 @@ def _placed(rows: DataFrame) -> DataFrame:
     order = ["group", "key", "leaf"]
     dealt = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
              .withColumn("row", F.monotonically_increasing_id())
-             .withColumn("part", F.shiftright("row", 33)).checkpoint())
+             .withColumn("part", F.shiftright("row", 33)).transform(_saved))
     parts = dealt.groupBy("group", "part").agg(F.min("row").alias("first"), F.count("*").alias("held"))
     group = Window.partitionBy("group")
     before = F.sum("held").over(group.orderBy("part")) - F.col("held")
@@ -86,28 +96,33 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
 
 
 def _tree(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """Roots (group, leaf) and proofs (group, at, proof) of placed leaves."""
+    """Roots (group, leaf) and proofs (group, at, proof) of placed leaves; a
+    leaf that is alone in its group has no proof."""
     nodes = leaves.select(*_NODE, "n", "leaf")
     levels, roots = [], [nodes.where("n = 1")]
     size = nodes.agg(F.max("n")).first()[0] or 1
     while size > 1:
-        level = _with_siblings(nodes.where("n > 1"), fan_out).checkpoint()
+        level = _with_siblings(nodes.where("n > 1"), fan_out).transform(_saved)
         levels.append(level)
         nodes = level.where(F.col("at") % fan_out == 0).select(
             "group", F.floor(F.col("at") / fan_out).alias("at"), F.ceil(F.col("n") / fan_out).alias("n"),
             _digest(hex_text(F.concat("leaf", "after"))).alias("leaf"))
         roots.append(nodes.where("n = 1"))
         size = -(-size // fan_out)
-    top = lambda df: df.select(*_NODE, F.expr("array()").cast("array<struct<before: binary, after: binary>>").alias("proof"))
-    proofs = top(roots[-1])
-    for level, finished in zip(reversed(levels), reversed(roots[:-1])):
+    proofs = leaves.limit(0).select(*_NODE, F.expr(f"CAST(array() AS {_PROOF})").alias("proof"))
+    for level in reversed(levels):
         above = proofs.select("group", F.col("at").alias("parent"), F.col("proof").alias("rest"))
         own = F.array(F.struct("before", "after"))
-        proofs = (level.withColumn("parent", F.floor(F.col("at") / fan_out)).join(above, ["group", "parent"])
-                  .select(*_NODE, F.concat(own, "rest").alias("proof")).unionByName(top(finished)))
+        proofs = (level.withColumn("parent", F.floor(F.col("at") / fan_out)).join(above, ["group", "parent"], "left")
+                  .select(*_NODE, _joined(own, F.col("rest")).alias("proof")).transform(_saved))
     return reduce(DataFrame.unionByName, roots).select("group", "leaf"), proofs
 
 
+def _joined(*proofs: Column) -> Column:
+    """Proofs one after the other; a node that is its group's root has none."""
+    return F.concat(*[F.coalesce(p, F.expr(f"CAST(array() AS {_PROOF})")) for p in proofs])
+
+
 def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str = "doc_id",
                 fan_out: int = FAN_OUT) -> DataFrame:
     """``rows`` with the digest of their group (``subroot``), that of the whole
@@ -119,20 +134,19 @@ def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", orde
     that is equal, so repeated rows are leaves of their own.  Columns of ``rows`` that have the
     name of a new one are replaced.  An empty table has no root.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     new = ["subroot", "root", "proof"]
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in new]
     # A null group sorts first and joins like any other.
     name = F.coalesce(F.concat(F.lit("+"), F.col(group).cast("string")), F.lit(""))
     leaves = _placed(rows.select(name.alias("group"), F.col(order).alias("key"), F.col(leaf).alias("leaf"),
-                                 F.struct(*kept).alias("kept"))).checkpoint()
+                                 F.struct(*kept).alias("kept"))).transform(_saved)
     roots, proofs = _tree(leaves, fan_out)
-    subroots = _placed(roots.select(F.lit("").alias("group"), F.col("group").alias("key"), "leaf")).checkpoint()
+    subroots = _placed(roots.select(F.lit("").alias("group"), F.col("group").alias("key"), "leaf")).transform(_saved)
     root, upper = _tree(subroots, fan_out)
-    groups = (subroots.join(upper, _NODE).join(root.withColumnRenamed("leaf", "root"), "group")
+    groups = (subroots.join(upper, _NODE, "left").join(root.withColumnRenamed("leaf", "root"), "group")
               .select(F.col("key").alias("group"), F.col("leaf").alias("subroot"), "root", F.col("proof").alias("upper")))
-    return (leaves.select(*_NODE, "kept").join(proofs, _NODE).join(groups, "group")
-            .select("kept.*", "subroot", "root", F.concat("proof", "upper").alias("proof")))
+    return (leaves.select(*_NODE, "kept").join(proofs, _NODE, "left").join(groups, "group")
+            .select("kept.*", "subroot", "root", _joined(F.col("proof"), F.col("upper")).alias("proof")))
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
