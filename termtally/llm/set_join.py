@@ -12,9 +12,11 @@ between sets are asked for, so most pairs of a large bucket never need a look:
 1. Each set is compared with the first one of its group, and that one with the first one of each
    of its buckets.  This connects nearly all copies with small changes.
 2. Buckets that still hold unconnected groups are expanded to their members.
-   Those outside the largest component are compared with all others, in blocks of
-   bounded size.  A parity bitmap of each set, whose differing bits never outnumber the differing
-   items, rules most pairs out before the exact comparison.
+   Those outside the largest component are held against all others, in blocks of
+   bounded size: first by a parity bitmap of each set, whose differing bits never
+   outnumber the differing items, and only where that leaves a partner by the sets themselves.
+
+Whole sets are large, so only those of groups that meet another are ever written or moved.
 
 Frequencies are counted in 2**20 slots by hash, which bounds the table that
 workers get; slots only order the items and never change a result.
@@ -40,6 +42,8 @@ BLOCK = 400
 #: Words of 64 bits in a parity bitmap.
 BITMAP = 16
 
+_SALTS = np.array([0, 0x9E3779B97F4A7C15], np.uint64)
+
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of each distinct shingle, by row.  A text with fewer words
@@ -80,27 +84,39 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return table
 
 
-def _keys(docs: DataFrame, frequencies, size: int, percent: int) -> DataFrame:
-    """Each document with its set: ``items`` (sorted hashes), ``n``, a key of
-    the whole set, and the items of its prefix."""
+def _per_document(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
+    """doc_id, the size ``n`` and a 128-bit key of each document's set, and the
+    columns that ``make`` gives for rows and items of a slice with their cuts."""
     def run(batches):
         for batch, column in slices(batches):
             row, items = shingle_sets(column, size)
             cuts = np.searchsorted(row, np.arange(len(column) + 1))
-            by_frequency = items[np.lexsort((items, frequencies.value[_slot(items)], row))]
-            packed, prefix, key = [], [], []
-            for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
-                n = high - low
-                packed.append(items[low:high].tobytes())
-                prefix.append(by_frequency[low:high - -(-percent * n // 100) + 1].view(np.int64) if n else [])
-                key.append(mix(items[low:high]).sum(dtype=np.uint64).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(cuts)), pa.array(key, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(packed, pa.binary())],
-                names=["doc_id", "n", "key", "prefix", "items"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches)
-            .mapInArrow(run, "doc_id long, n long, key long, prefix array<long>, items binary"))
+            sums = [np.append(np.uint64(0), np.cumsum(mix(items ^ salt), dtype=np.uint64)) for salt in _SALTS]
+            keys = [pa.array((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64)) for total in sums]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(cuts)), *keys, *make(row, items, cuts)],
+                                             names=names)
+
+    schema = f"doc_id long, n long, key long, key2 long, {fields}"
+    names = [field.split()[0] for field in schema.split(", ")]
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches).mapInArrow(run, schema)
+
+
+def _prefixes(docs: DataFrame, frequencies, size: int, percent: int) -> DataFrame:
+    """Key and prefix of each document's set."""
+    def make(row, items, cuts):
+        ordered = items[np.lexsort((items, frequencies.value[_slot(items)], row))].view(np.int64)
+        n = np.diff(cuts)
+        ends = cuts[:-1] + np.where(n > 0, n + percent * n // -100 + 1, 0)
+        return [pa.array([ordered[low:high] for low, high in zip(cuts, ends)], pa.list_(pa.int64()))]
+    return _per_document(docs, size, "prefix array<long>", make)
+
+
+def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Key, sorted items and parity bitmap of each document's set."""
+    def make(row, items, cuts):
+        sets = [items[low:high] for low, high in zip(cuts, cuts[1:])]
+        return [pa.array([f(v).tobytes() for v in sets], pa.binary()) for f in (np.asarray, _parity)]
+    return _per_document(docs, size, "items binary, parity binary", make)
 
 
 def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -127,29 +143,60 @@ def _parity(items: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
+def _partners(queries: pa.Table, rows: pa.Table, percent: int):
+    """For each query its place and the rows that may link to it: those of other
+    components whose bitmap differs no more than linked sets of both sizes do."""
+    component, sizes = (rows.column(c).to_numpy() for c in ("component", "n"))
+    bitmap = lambda table: np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(-1, BITMAP)
+    maps = bitmap(rows)
+    for place, (mine, n, own) in enumerate(zip(*(queries.column(c).to_pylist() for c in ("component", "n")), bitmap(queries))):
+        differ = np.bitwise_count(maps ^ own).sum(axis=1, dtype=np.int64)
+        yield place, np.flatnonzero((component != mine) & (differ * (100 + percent) <= (sizes + n) * (100 - percent)))
+
+
+def _with_partner(percent: int):
+    def find(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        """Places of a bucket's sets that may link to another."""
+        asking, asked = np.zeros(queries.num_rows, bool), np.zeros(rows.num_rows, bool)
+        for place, near in _partners(queries, rows, percent):
+            asking[place] = len(near)
+            asked[near] = True
+        return pa.concat_tables([table.filter(pa.array(found)).select(["item", "band", "id"])
+                                 for table, found in ((queries, asking), (rows, asked))])
+    return find
+
+
 def _connections(percent: int):
     def between(queries: pa.Table, rows: pa.Table) -> pa.Table:
         """Links that connect components, from each query to the rows of a block."""
         ids, component = (rows.column(c).to_numpy() for c in ("id", "component"))
-        component = component.copy()
-        items = [np.frombuffer(v.as_py(), np.uint64) for v in rows.column("items")]
-        sizes, maps = np.array(list(map(len, items))), np.array([_parity(v) for v in items])
-        found = []
-        for own, mine, packed in zip(*(queries.column(c).to_pylist() for c in ("id", "component", "items"))):
-            query = np.frombuffer(packed, np.uint64)
-            differ = np.bitwise_count(maps ^ _parity(query)).sum(axis=1)
-            both = sizes + len(query)
-            # Linked sets of both sizes together differ in at most this share of their items.
-            near = np.flatnonzero(differ * (100 + percent) <= both * (100 - percent))
-            for i in near[component[near] != mine]:
-                if component[i] != mine and _linked(query, items[i], percent):
-                    found.append((own, ids[i]))
-                    component[component == component[i]] = mine
+        component, found = component.copy(), []
+        unpacked = lambda table: [np.frombuffer(v.as_py(), np.uint64) for v in table.column("items")]
+        items, asked = unpacked(rows), unpacked(queries)
+        own, mine = (queries.column(c).to_pylist() for c in ("id", "component"))
+        for place, near in _partners(queries, rows, percent):
+            for i in near:
+                # What an earlier link has joined needs no other.
+                if component[i] != mine[place] and _linked(asked[place], items[i], percent):
+                    found.append((own[place], ids[i]))
+                    component[component == component[i]] = mine[place]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return between
 
 
+def _in_blocks(rows: DataFrame, compare, schema: str) -> DataFrame:
+    """Hand each bucket's sets outside its main component, and all its sets, to
+    ``compare``, a block of either at a time."""
+    dealt = lambda to: F.pmod(F.xxhash64("id"), to).cast("int")
+    every = lambda to: F.explode(F.sequence(F.lit(0), F.col(to) - 1))
+    pair = ["item", "band", "query_block", "block"]
+    again = rows.sparkSession.createDataFrame([], rows.schema).unionAll(rows)  # columns of its own for the cogroup
+    queries = rows.where("component != main").withColumn("query_block", dealt("query_blocks")).withColumn("block", every("blocks"))
+    others = again.withColumn("query_block", every("query_blocks")).withColumn("block", dealt("blocks"))
+    return queries.groupBy(*pair).cogroup(others.groupBy(*pair)).applyInArrow(compare, schema)
+
+
 def _components(links: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("hub"))
     return bipartite_components(ends, "id", ["hub"])
@@ -169,62 +216,64 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         return spark.read.parquet(f"{work}/{name}")
 
     frequencies = spark.sparkContext.broadcast(_frequencies(docs, size))
-    keyed = saved(_keys(docs, frequencies, size, percent).withColumn("row", F.monotonically_increasing_id()), "documents")
+    keyed = saved(_prefixes(docs, frequencies, size, percent).withColumn("row", F.monotonically_increasing_id()), "documents")
     # Equal sets are one, known by its first row; groups are known by their first set.
-    same = ["n", "key", F.xxhash64("items")]
+    same = ["n", "key", "key2"]
     filled = keyed.where("n > 0")
-    firsts = filled.groupBy(*same).agg(F.min("row").alias("id")).select("id")
-    sets = saved(filled.join(firsts, F.col("row") == F.col("id"))
-                 .select("id", "n", "prefix", "items", F.xxhash64("prefix", "n").alias("g1"),
-                         F.xxhash64(F.reverse("prefix"), "n").alias("g2")), "sets")
-    groups = sets.groupBy("g1", "g2", "n").agg(F.min("id").alias("group"))
-    members = saved(sets.select("id", "g1", "g2", "n").join(groups, ["g1", "g2", "n"]).select("group", "id"), "members")
-
+    sets = saved(filled.groupBy(*same).agg(F.min(F.struct("row", "doc_id", "prefix")).alias("first"))
+                 .select(F.col("first.row").alias("id"), *same, "first.doc_id", "first.prefix"), "sets")
+    alike = ["n", F.xxhash64("prefix").alias("g1"), F.xxhash64(F.reverse("prefix")).alias("g2")]
+    groups = sets.groupBy(*alike).agg(F.min("id").alias("group"), F.count("*").alias("sets"))
+    members = saved(sets.select("id", *alike).join(groups, ["n", "g1", "g2"]).select("group", "id", "sets"), "members")
+
+    places = (sets.join(members.where("id = group").select("id"), "id")
+              .select(F.col("id").alias("group"), "n", F.explode("prefix").alias("item")))
+    met = saved(places.join(places.groupBy("item").count().where("count > 1").select("item"), "item"), "met")
     # Sizes of linked sets lie in one band or in neighbouring ones.
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    places = (sets.join(groups.select("group"), F.col("id") == F.col("group"))
-              .select("group", band.alias("low"), F.explode("prefix").alias("item"))
-              .select("group", "item", F.explode(F.array("low", F.col("low") + 1)).alias("band")))
+    low = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    banded = met.select("group", "item", F.explode(F.array(low, low + 1)).alias("band"))
     bucket = ["item", "band"]
-    shared = (places.groupBy(*bucket).agg(
+    shared = banded.groupBy(*bucket).agg(
         F.min("group").alias("hub"), F.count("*").alias("held"), F.bit_xor(F.xxhash64("group")).alias("x"),
-        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("y")).where("held > 1"))
+        F.bit_xor(F.xxhash64("group", F.lit(1))).alias("y")).where("held > 1")
     # Buckets with the same groups give the same pairs, so one of them will do.
     chosen = shared.groupBy("hub", "held", "x", "y").agg(F.min(F.struct(*bucket)).alias("b")).select("b.*", "hub")
-    buckets = saved(places.join(chosen, bucket).select(*bucket, "hub", "group"), "buckets")
+    buckets = saved(banded.join(chosen, bucket).select(*bucket, "hub", "group"), "buckets")
+    # The sets of one group are a bucket too.
+    crowds = buckets.select(*bucket, "group").unionByName(
+        members.where("id = group AND sets > 1").select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"), "group"))
+
+    wanted = (members.join(crowds.select("group").distinct(), "group").select("id")
+              .join(sets.select("id", "doc_id", *same), "id"))
+    asked = wanted.select(F.col("doc_id").alias("asked")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked, F.expr("doc_id <=> asked"), "left_semi")
+    whole = saved(_whole_sets(texts, size).drop("doc_id").join(wanted.drop("doc_id"), same).drop("key", "key2")
+                  .dropDuplicates(["id"]), "whole")
 
     stars = (members.select(F.col("group").alias("a"), F.col("id").alias("b"))
              .unionByName(buckets.select(F.col("hub").alias("a"), F.col("group").alias("b")))
              .where("a != b").distinct())
-    first = saved(_verified(stars, sets, percent), "first_links")
+    first = saved(_verified(stars, whole, percent), "first_links")
     placed = saved(members.join(_components(first), "id", "left")
                    .select("group", "id", F.coalesce("component", "id").alias("component")), "placed")
 
-    crowd = buckets.select(*bucket, "group").unionByName(
-        members.groupBy("group").agg(F.count("*").alias("held")).where("held > 1")
-        .select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"), "group"))
-    parts = (crowd.join(placed, "group").groupBy(*bucket, "component").count()
+    parts = (crowds.join(placed, "group").groupBy(*bucket, "component").count()
              .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("components"),
                                    F.sum("count").alias("held")).where("components > 1")
              .select(*bucket, F.col("main.component").alias("main"),
                      F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"),
                      F.ceil((F.col("held") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
-    open_rows = saved(crowd.join(parts, bucket).join(placed, "group").join(sets.select("id", "items"), "id")
-                      .withColumn("apart", F.col("component") != F.col("main")), "open")
-    dealt = lambda to: F.pmod(F.xxhash64("id"), to).cast("int")
-    every = lambda to: F.explode(F.sequence(F.lit(0), F.col(to) - 1))
-    pair = [*bucket, "query_block", "block"]
-    queries = (open_rows.where("apart").withColumn("query_block", dealt("query_blocks")).withColumn("block", every("blocks")))
-    rows = spark.read.parquet(f"{work}/open").withColumn("query_block", every("query_blocks")).withColumn("block", dealt("blocks"))
-    late = queries.groupBy(*pair).cogroup(rows.groupBy(*pair)).applyInArrow(_connections(percent), "a long, b long")
-    component = saved(placed.select("id").join(_components(first.unionByName(saved(late, "late_links"))), "id", "left")
-                      .select("id", F.coalesce("component", "id").alias("component")), "components")
-
-    named = filled.select("doc_id", *same[:2], F.xxhash64("items").alias("key2"), F.col("n").alias("n_shingles"), "row")
-    of_set = (named.join(component, F.col("row") == F.col("id")).select("n", "key", "key2", "component"))
-    classed = named.join(of_set, ["n", "key", "key2"]).select("doc_id", "n_shingles", "component")
+    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(whole.select("id", "n", "parity"), "id"), "unsettled")
+    near = _in_blocks(unsettled, _with_partner(percent), "item long, band long, id long").distinct()
+    compared = saved(unsettled.join(near, [*bucket, "id"]).join(whole.select("id", "items"), "id"), "compared")
+    late = saved(_in_blocks(compared, _connections(percent), "a long, b long"), "late_links")
+    component = (placed.select("id").join(_components(first.unionByName(late)), "id", "left")
+                 .select("id", F.coalesce("component", "id").alias("component")))
+
+    classes = saved(sets.select("id", *same).join(component, "id").drop("id"), "classes")
+    classed = filled.select("doc_id", *same).join(classes, same).select("doc_id", "n", "component")
     smallest = classed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (classed.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+    return (classed.join(smallest, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
             .unionByName(keyed.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"),
                                                      F.col("doc_id").alias("component_id"))))
 
