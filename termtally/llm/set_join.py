@@ -18,7 +18,7 @@ between sets are asked for, so most pairs of a large bucket never need a look:
 
 Whole sets are large, so only those of groups that meet another are ever written or moved.
 
-Frequencies are counted in 2**20 slots by hash, which bounds the table that
+Frequencies are counted in 2**19 slots by hash, which bounds the table that
 workers get; slots only order the items and never change a result.
 """
 
@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termtally.llm.words import in_small_batches, mix, phrase_hashes, slices, word_hashes, words_of
 from termtally.operators.components import bipartite_components
@@ -36,7 +37,7 @@ from termtally.session import new_work_dir
 SHINGLE = 4
 #: Two documents link if their sets share at least this percentage of their union.
 PERCENT = 85
-SLOTS = 1 << 20
+SLOTS = 1 << 19
 #: Sets on either side of one comparison, about.
 BLOCK = 400
 #: Words of 64 bits in a parity bitmap.
@@ -85,20 +86,21 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _per_document(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
-    """doc_id, the size ``n`` and a 128-bit key of each document's set, and the
-    columns that ``make`` gives for rows and items of a slice with their cuts."""
+    """All columns of ``docs`` but the text, the size ``n`` and a 128-bit key of each
+    document's set, and the columns that ``make`` gives for rows and items of a slice with their cuts."""
     def run(batches):
         for batch, column in slices(batches):
             row, items = shingle_sets(column, size)
             cuts = np.searchsorted(row, np.arange(len(column) + 1))
             sums = [np.append(np.uint64(0), np.cumsum(mix(items ^ salt), dtype=np.uint64)) for salt in _SALTS]
             keys = [pa.array((total[cuts[1:]] - total[cuts[:-1]]).view(np.int64)) for total in sums]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(cuts)), *keys, *make(row, items, cuts)],
-                                             names=names)
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept), pa.array(np.diff(cuts)), *keys, *make(row, items, cuts)], names=schema.names)
 
-    schema = f"doc_id long, n long, key long, key2 long, {fields}"
-    names = [field.split()[0] for field in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), "text").transform(in_small_batches).mapInArrow(run, schema)
+    kept = [c for c in docs.columns if c != "text"]
+    schema = StructType(docs.select(*kept).schema.fields
+                        + StructType.fromDDL(f"n long, key long, key2 long, {fields}").fields)
+    return docs.transform(in_small_batches).mapInArrow(run, schema)
 
 
 def _prefixes(docs: DataFrame, frequencies, size: int, percent: int) -> DataFrame:
@@ -215,6 +217,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     frequencies = spark.sparkContext.broadcast(_frequencies(docs, size))
     keyed = saved(_prefixes(docs, frequencies, size, percent).withColumn("row", F.monotonically_increasing_id()), "documents")
     # Equal sets are one, known by its first row; groups are known by their first set.
@@ -243,12 +246,13 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     crowds = buckets.select(*bucket, "group").unionByName(
         members.where("id = group AND sets > 1").select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"), "group"))
 
-    wanted = (members.join(crowds.select("group").distinct(), "group").select("id")
-              .join(sets.select("id", "doc_id", *same), "id"))
-    asked = wanted.select(F.col("doc_id").alias("asked")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked, F.expr("doc_id <=> asked"), "left_semi")
-    whole = saved(_whole_sets(texts, size).drop("doc_id").join(wanted.drop("doc_id"), same).drop("key", "key2")
-                  .dropDuplicates(["id"]), "whole")
+    # A text is found again by its id.  A row with the same id may hold another text, which its key tells.
+    by_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("by_id")
+    wanted = (members.join(crowds.select("group").distinct(), "group").select("id").join(sets, "id")
+              .select("id", by_id, F.col("key").alias("wanted"), F.col("key2").alias("wanted2")))
+    texts = docs.select(by_id, "text").join(wanted, "by_id").dropDuplicates(["by_id", "id", "text"]).drop("by_id")
+    whole = saved(_whole_sets(texts, size).where("key = wanted AND key2 = wanted2")
+                  .select("id", "n", "items", "parity"), "whole")
 
     stars = (members.select(F.col("group").alias("a"), F.col("id").alias("b"))
              .unionByName(buckets.select(F.col("hub").alias("a"), F.col("group").alias("b")))
