@@ -42,6 +42,8 @@ SLOTS = 1 << 19
 BLOCK = 400
 #: Words of 64 bits in a parity bitmap.
 BITMAP = 16
+#: Sets that are sent to all tasks at most, at about 60 bytes each.
+SENT_SETS = 1_000_000
 
 _SALTS = np.array([0, 0x9E3779B97F4A7C15], np.uint64)
 
@@ -104,21 +106,29 @@ def _per_document(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequencies, size: int, percent: int) -> DataFrame:
-    """Key and prefix of each document's set."""
+    """Key, prefix and parity bitmap of each document's set."""
     def make(row, items, cuts):
         ordered = items[np.lexsort((items, frequencies.value[_slot(items)], row))].view(np.int64)
         n = np.diff(cuts)
         ends = cuts[:-1] + np.where(n > 0, n + percent * n // -100 + 1, 0)
-        return [pa.array([ordered[low:high] for low, high in zip(cuts, ends)], pa.list_(pa.int64()))]
-    return _per_document(docs, size, "prefix array<long>", make)
+        return [pa.array([ordered[low:high] for low, high in zip(cuts, ends)], pa.list_(pa.int64())),
+                pa.array([_parity(items[low:high]).tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())]
+    return _per_document(docs, size, "prefix array<long>, parity binary", make)
 
 
-def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Key, sorted items and parity bitmap of each document's set."""
-    def make(row, items, cuts):
-        sets = [items[low:high] for low, high in zip(cuts, cuts[1:])]
-        return [pa.array([f(v).tobytes() for v in sets], pa.binary()) for f in (np.asarray, _parity)]
-    return _per_document(docs, size, "items binary, parity binary", make)
+def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """Sorted items of the ``wanted`` sets (id, doc_id, key, key2), made again from their texts.
+
+    A text is found by its id; where several rows share one, the key tells them
+    apart.  Up to a checked number of sets, they are sent to the texts; more are joined by shuffle.
+    """
+    by_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("by_id")
+    wanted = wanted.select("id", by_id, F.col("key").alias("wanted"), F.col("key2").alias("wanted2"))
+    if wanted.count() <= SENT_SETS:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(by_id, "text").join(wanted, "by_id").dropDuplicates(["by_id", "id", "text"]).drop("by_id")
+    items = lambda row, items, cuts: [pa.array([items[low:high].tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())]
+    return _per_document(texts, size, "items binary", items).where("key = wanted AND key2 = wanted2").select("id", "items")
 
 
 def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -126,6 +136,23 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets whose bitmaps allow a link."""
+    def run(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(f"parity_{x}").to_pylist()), np.uint64).reshape(-1, BITMAP) for x in "ab")
+            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(_alike(a ^ b, both, percent)))
+
+    of = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(run, "a long, b long")
+
+
+def _alike(differing: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """Whether bitmaps differ no more than linked sets of ``both`` sizes together do."""
+    return np.bitwise_count(differing).sum(axis=1, dtype=np.int64) * (100 + percent) <= both * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that link."""
     def run(batches):
@@ -152,8 +179,7 @@ def _partners(queries: pa.Table, rows: pa.Table, percent: int):
     bitmap = lambda table: np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(-1, BITMAP)
     maps = bitmap(rows)
     for place, (mine, n, own) in enumerate(zip(*(queries.column(c).to_pylist() for c in ("component", "n")), bitmap(queries))):
-        differ = np.bitwise_count(maps ^ own).sum(axis=1, dtype=np.int64)
-        yield place, np.flatnonzero((component != mine) & (differ * (100 + percent) <= (sizes + n) * (100 - percent)))
+        yield place, np.flatnonzero((component != mine) & _alike(maps ^ own, sizes + n, percent))
 
 
 def _with_partner(percent: int):
@@ -223,8 +249,8 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     # Equal sets are one, known by its first row; groups are known by their first set.
     same = ["n", "key", "key2"]
     filled = keyed.where("n > 0")
-    sets = saved(filled.groupBy(*same).agg(F.min(F.struct("row", "doc_id", "prefix")).alias("first"))
-                 .select(F.col("first.row").alias("id"), *same, "first.doc_id", "first.prefix"), "sets")
+    sets = saved(filled.groupBy(*same).agg(F.min(F.struct("row", "doc_id", "prefix", "parity")).alias("first"))
+                 .select(F.col("first.row").alias("id"), *same, "first.doc_id", "first.prefix", "first.parity"), "sets")
     alike = ["n", F.xxhash64("prefix").alias("g1"), F.xxhash64(F.reverse("prefix")).alias("g2")]
     groups = sets.groupBy(*alike).agg(F.min("id").alias("group"), F.count("*").alias("sets"))
     members = saved(sets.select("id", *alike).join(groups, ["n", "g1", "g2"]).select("group", "id", "sets"), "members")
@@ -246,18 +272,16 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     crowds = buckets.select(*bucket, "group").unionByName(
         members.where("id = group AND sets > 1").select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"), "group"))
 
-    # A text is found again by its id.  A row with the same id may hold another text, which its key tells.
-    by_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("by_id")
-    wanted = (members.join(crowds.select("group").distinct(), "group").select("id").join(sets, "id")
-              .select("id", by_id, F.col("key").alias("wanted"), F.col("key2").alias("wanted2")))
-    texts = docs.select(by_id, "text").join(wanted, "by_id").dropDuplicates(["by_id", "id", "text"]).drop("by_id")
-    whole = saved(_whole_sets(texts, size).where("key = wanted AND key2 = wanted2")
-                  .select("id", "n", "items", "parity"), "whole")
+    def whole(ids: DataFrame, name: str) -> DataFrame:
+        wanted = saved(ids.distinct().join(sets.select("id", "doc_id", "key", "key2"), "id"), f"{name}_ids")
+        return saved(_whole_sets(docs, wanted, size), name)
 
     stars = (members.select(F.col("group").alias("a"), F.col("id").alias("b"))
              .unionByName(buckets.select(F.col("hub").alias("a"), F.col("group").alias("b")))
              .where("a != b").distinct())
-    first = saved(_verified(stars, whole, percent), "first_links")
+    stars = saved(_possible(stars, sets, percent), "stars")
+    first = saved(_verified(stars, whole(stars.select(F.explode(F.array("a", "b")).alias("id")), "star_sets"), percent),
+                  "first_links")
     placed = saved(members.join(_components(first), "id", "left")
                    .select("group", "id", F.coalesce("component", "id").alias("component")), "placed")
 
@@ -267,9 +291,9 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
              .select(*bucket, F.col("main.component").alias("main"),
                      F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"),
                      F.ceil((F.col("held") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
-    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(whole.select("id", "n", "parity"), "id"), "unsettled")
-    near = _in_blocks(unsettled, _with_partner(percent), "item long, band long, id long").distinct()
-    compared = saved(unsettled.join(near, [*bucket, "id"]).join(whole.select("id", "items"), "id"), "compared")
+    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(sets.select("id", "n", "parity"), "id"), "unsettled")
+    near = saved(_in_blocks(unsettled, _with_partner(percent), "item long, band long, id long").distinct(), "near")
+    compared = saved(unsettled.join(near, [*bucket, "id"]).join(whole(near.select("id"), "near_sets"), "id"), "compared")
     late = saved(_in_blocks(compared, _connections(percent), "a long, b long"), "late_links")
     component = (placed.select("id").join(_components(first.unionByName(late)), "id", "left")
                  .select("id", F.coalesce("component", "id").alias("component")))
