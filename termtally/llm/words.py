@@ -27,6 +27,9 @@ HASHED_BYTES = 1 << 19
 SPACES = (9, 10, 11, 12, 13, 32)
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
+_PRIME = (1 << 31) - 1
+#: The bases of two polynomial hashes, and the first of the 31 bits of a value that each takes.
+_BASES = ((1234567891, 0), (987654321, 33))
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
@@ -150,20 +153,18 @@ def letters_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = fold[data]
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    # A text keeps its first space whatever the text before it ends in.
+    keep[offsets[offsets < len(data)]] = True
     return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    up, down = np.full(size, _BASE), np.full(size, inverse)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-
-
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd hash base and of its inverse, modulo 2**64."""
-    return _powers(1 << max(20, int(size).bit_length()))
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, by doubling."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.append(powers, powers * np.uint64(pow(base, len(powers), _PRIME)) % np.uint64(_PRIME))
+    return powers.astype(np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -182,10 +183,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    up, down = powers(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return (total[ends] - total[starts]) * down[starts]
+    """Two polynomial hashes of each span of values, modulo a prime.  (Modulo a
+    power of two, long spans of two alternating parts would collide.)"""
+    joined, size = np.zeros(len(starts), np.uint64), 1 << max(20, len(values).bit_length())
+    prime, total = np.uint64(_PRIME), np.zeros(len(values) + 1, np.uint64)
+    for base, shift in _BASES:
+        terms = values >> np.uint64(shift) & prime
+        terms *= _powers(base, size)[:len(values)]
+        # Adding the high bits to the low ones keeps the remainder and makes room for the sum.
+        np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=total[1:])
+        back = _powers(pow(base, -1, _PRIME), size)[starts]
+        joined = joined << np.uint64(32) | (total[ends] - total[starts]) % prime * back % prime
+    return joined
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
