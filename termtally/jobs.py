@@ -11,6 +11,7 @@ from termtally.plans import history
 from termtally.plans import impact
 from termtally.plans import landing
 from termtally.plans import quality
+from termtally.plans import reconciliation
 from termtally.plans import report_jobs
 from termtally.plans import reports
 from termtally.plans import resume
@@ -104,6 +105,7 @@ JOBS = {
         "course_offering_runs": analytics.course_offering_runs,
         "room_use_report": rooms.room_use_report,
         "cross_feed_time_clashes": rooms.cross_feed_time_clashes,
+        "feed_reconciliation_report": reconciliation.feed_reconciliation_report,
         "enrollment_as_of": history.enrollment_as_of,
         "course_title_variants": titles.course_title_variants,
         "room_count_sketches": summaries.room_count_sketches,

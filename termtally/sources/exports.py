@@ -24,6 +24,7 @@ DEPARTMENT_WIDTH = 11
 CLASS_FIELDS = {"semester": 1, "location": 2, "days": 3, "course": 6,
                 "enrolled": 7, "capacity": 8}
 DEPARTMENT_FIELDS = {"semester": 3, "department": 4, "location": 5}
+DEPARTMENT_ENROLLED = 10
 
 # The fields that say when and where a section meets.
 CLASS_MEETING_FIELDS = {"semester": 1, "location": 2, "days": 3, "start_time": 4, "end_time": 5}
