@@ -6,37 +6,57 @@ are joined to the seeds of the benchmark.  Around a hit the words of the text
 and of the item are compared one by one: an item counts as leaked where a
 stretch of it stands in the text with at most one word in five replaced.
 
+A short item is compared whole, from its first word: masks that share out its
+words find it in spite of the words that may differ, and one of fewer than eight
+words must stand in the text unchanged.
+
 The benchmark is searched in blocks of bounded size, each of them broadcast, so
 texts are neither shuffled nor paired with each other.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.native_words import folded_words, phrase_hash
 
-#: Word places that a seed compares.
-MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
 #: Words that a leaked stretch has at least (all of a shorter item), and the
 #: share of them that must agree.
 STRETCH, AGREEMENT = 13, 0.8
+#: Items of fewer words than this allow no other word.
+INEXACT = 8
+#: Word places that a seed compares.
+MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
 #: Words of the benchmark in one broadcast block.
 BLOCK_WORDS = 500_000
 
 
-def _leaks_of(lines: DataFrame, items: DataFrame) -> DataFrame:
+def short_masks(size: int) -> tuple[tuple[int, ...], ...]:
+    """Masks for an item of ``size`` words, fewer than ``STRETCH``.  They share no
+    place and are one more than the words that may differ, so one of them always fits."""
+    spare = 0 if size < INEXACT else size - math.ceil(size * AGREEMENT)
+    return tuple(tuple(range(first, size, spare + 1)) for first in range(spare + 1))
+
+
+def _leaks_of(lines: DataFrame, items: DataFrame, masks: list[tuple[int, tuple[int, ...]]]) -> DataFrame:
     words, at, item, place = F.col("words"), F.col("at"), F.col("item_words"), F.col("place")
+
+    def fits(size: int, mask: tuple[int, ...]) -> Column:
+        if size < STRETCH:
+            return (F.size(item) == size) & (place == 0)
+        return (F.size(item) >= STRETCH) & (F.size(item) > place + mask[-1])
+
     seeds = (items.select("item_id", F.posexplode("item_words").alias("place", "_"), "item_words")
              .select("item_id", "place", F.posexplode(F.array(*[
-                 F.when(F.size(item) > place + mask[-1], phrase_hash(item, place, mask)) for mask in MASKS])
+                 F.when(fits(size, mask), phrase_hash(item, place, mask)) for size, mask in masks])
              ).alias("mask", "seed")).where("seed IS NOT NULL"))
     hits = (lines.join(F.broadcast(seeds), ["mask", "seed"])
             .join(F.broadcast(items), "item_id"))
-    # In a run of hits on one alignment the first speaks for all.
+    # In a run of hits on one alignment the first speaks for all; short items have none before their first word.
     before = reduce(lambda a, b: a & b, [
         F.coalesce(F.get(words, at + o) == F.get(item, place + o), F.lit(False))
         for o in sorted({o - 1 for mask in MASKS for o in mask})])
@@ -46,7 +66,7 @@ def _leaks_of(lines: DataFrame, items: DataFrame) -> DataFrame:
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size(item) - length + 1),
         lambda i: F.aggregate(F.slice("agree", i, length), F.lit(0), lambda a, b: a + b)))
-    return (hits.where(~before).withColumn("agree", agree).where(best >= F.ceil(length * AGREEMENT))
+    return (hits.where(~before).withColumn("agree", agree).where(best >= F.when(length < INEXACT, length).otherwise(F.ceil(length * AGREEMENT)))
             .select("doc_id", "item_id", start.alias("start"), F.size(item).alias("item_size"),
                     F.aggregate("agree", F.lit(0), lambda a, b: a + b).alias("n_same")))
 
@@ -59,18 +79,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_W
     the words that agree, and share, the same by the item's length.  Of several
     places the one with most agreement counts, then the first.
 
-    Null and empty texts hold nothing, and an item of fewer than eight words is
-    too short to be told from chance and is never reported."""
+    Null and empty texts hold nothing, and an item without an id or a word is never
+    found.  An item of fewer than eight words must stand in the text unchanged; of
+    a few common words that says little, which callers can tell by n_same.  Rows of
+    one doc_id count as one document."""
     items = benchmark.select("item_id", folded_words(F.col("text")).alias("item_words")).where(
-        F.col("item_id").isNotNull() & (F.size("item_words") > max(mask[-1] for mask in MASKS)))
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+        F.col("item_id").isNotNull() & (F.size("item_words") > 0))
+    total, sizes = items.agg(F.sum(F.size("item_words")),
+                             F.collect_set(F.least(F.size("item_words"), F.lit(STRETCH)))).first()
+    total = total or 0
+    masks = [(size, mask) for size in sorted(sizes or [STRETCH])
+             for mask in (MASKS if size == STRETCH else short_masks(size))]
     blocks = total // block_words + 1
     words, at = F.col("words"), F.col("at")
     lines = (docs.select("doc_id", folded_words(F.col("text")).alias("words"))
              .select("doc_id", "words", F.posexplode("words").alias("at", "_"))
              .select("doc_id", "words", "at",
-                     F.posexplode(F.array(*[phrase_hash(words, at, mask) for mask in MASKS])).alias("mask", "seed")))
-    found = [_leaks_of(lines, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
+                     F.posexplode(F.array(*[phrase_hash(words, at, mask) for _, mask in masks])).alias("mask", "seed")))
+    found = [_leaks_of(lines, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), masks)
              for block in range(blocks)]
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_same", (-F.col("start")).alias("last"), "item_size")).alias("best"))
