@@ -4,9 +4,10 @@ Templates are short phrases that name a license, and the notices that licenses
 ask to keep.  Every run of words in a text is looked up among the template
 places with the same words.  A hit votes for a diagonal: the place in the text
 where the template would begin.  A phrase counts where all its words stand in
-order.  For a notice, votes of neighbouring diagonals are added up, so added or
-missing words shift it without hiding it, and it counts if enough of it is
-there.
+order.  For a notice, neighbouring diagonals vote together, so added or missing words
+shift it without hiding it.  Each place of the notice has one vote, however often
+its words are repeated, and the notice counts if enough of its places are found
+within a stretch of about its own length.
 
 All templates together are a few thousand places, so they are broadcast; only
 hits and one row for each text are shuffled.
@@ -48,9 +49,9 @@ NOTICES = {
 }
 
 PHRASE_RUN, NOTICE_RUN = 2, 4
-#: Share of a notice's runs that must be found, and how far its diagonals may
-#: lie apart.
-NOTICE_SHARE, NEIGHBOURS = 0.6, 5
+#: Share of a notice's runs that must be found, how far neighbouring diagonals may
+#: lie apart, and how far the first and last that vote together.
+NOTICE_SHARE, NEIGHBOURS, DRIFT = 0.6, 5, 10
 
 
 def _template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
@@ -93,18 +94,21 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
             .select("doc_id", F.size("words").alias("n_words"), "hit",
                     *[F.when(F.col("hit"), c).alias(n) for n, c in (
                         ("template", F.col("template")), ("label", F.col("label")), ("phrase", F.col("phrase")),
-                        ("runs", F.col("runs")), ("begins", begins))],
+                        ("runs", F.col("runs")), ("place", F.col("place")), ("begins", begins))],
                     F.when(F.col("hit") & (F.col("place") == 0), 1).otherwise(0).alias("opened")))
     keys = ["doc_id", "n_words", "template", "label", "phrase", "runs"]
-    votes = hits.groupBy(*keys, "begins").agg(F.sum(F.col("hit").cast("int")).alias("votes"),
+    votes = hits.groupBy(*keys, "begins").agg(F.collect_set("place").alias("places"),
                                               F.sum("opened").alias("opened"))
     near = Window.partitionBy("doc_id", "template").orderBy("begins")
     apart = F.coalesce(F.col("phrase"), F.lit(True)) | F.coalesce(
         F.col("begins") - F.lag("begins").over(near) > NEIGHBOURS, F.lit(True))
+    together = F.array_distinct(F.flatten(F.collect_list("places").over(near.rangeBetween(0, DRIFT))))
+    best = F.max(F.struct("votes", (-F.col("begins")).alias("first")))
     merged = (votes.withColumn("apart", apart.cast("int"))
               .withColumn("group", F.sum("apart").over(near))
-              .groupBy(*keys, "group").agg(F.min("begins").alias("start"), F.sum("votes").alias("votes"),
-                                           F.sum("opened").alias("opened")))
+              .withColumn("votes", F.size(F.when(F.col("phrase"), F.col("places")).otherwise(together)))
+              .groupBy(*keys, "group").agg(best.alias("best"), F.sum("opened").alias("opened"))
+              .select(*keys, (-F.col("best.first")).alias("start"), F.col("best.votes").alias("votes"), "opened"))
     share = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
     verified = F.when(F.col("phrase"), (F.col("votes") == F.col("runs")) & (F.col("opened") > 0)
                       ).otherwise(share >= NOTICE_SHARE)
