@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as pieces: words, cut after every eight characters.  A run of
+A text is read as pieces: words, and in longer stretches without a space the 16
+characters from each one on, so that an added character shifts nothing.  A run of
 three pieces is an anchor if the smallest of its piece hashes is the first or
 the last.  That depends on nothing outside the run, so an edit changes only the
 anchors that touch it, and equal passages have equal anchors wherever they
@@ -15,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIECE = r"\S{1,8}"
+#: Group 1 is a piece: a word of at most 16 characters, or the characters from one within a longer stretch.
+PIECE = r"(?=(\S{1,16}))(?:(?<!\S)\S{1,16}(?!\S)|\S)"
 SKETCH = 64
 #: Documents in one range of ids, and ranges at most, when neighbours are sought.
-RANGE_ROWS, RANGES = 2_000, 1_000_000
+RANGE_ROWS, RANGES = 2_000, 1 << 16
 
 
 def with_places(docs: DataFrame, text: str, out: str) -> DataFrame:
@@ -28,7 +30,7 @@ def with_places(docs: DataFrame, text: str, out: str) -> DataFrame:
     one that begins in a mark has a negative position.  A null text counts as
     empty.  A column ``out`` in ``docs`` is replaced."""
     hashes = F.col("_hashes")
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(1))
     edge = F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))
     hashed = docs.drop(out).withColumn(
         "_hashes", F.concat(edge, F.transform(pieces, lambda piece: F.xxhash64(piece)), edge))
@@ -82,16 +84,32 @@ def fingerprint(anchors: Column) -> Column:
     return F.array_join(F.transform(anchors, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
+def _range_bounds(docs: DataFrame) -> list[int]:
+    """Ids that part ``docs`` into ranges of about ``RANGE_ROWS`` rows, in order."""
+    ranges = max(1, min(RANGES, docs.where(F.col("doc_id").isNotNull()).count() // RANGE_ROWS))
+    shares = [i / ranges for i in range(1, ranges)]
+    return sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] or [])) if shares else []
+
+
+def _range_of(doc_id: Column, bounds: list[int]) -> Column:
+    """How many of the bounds are at most ``doc_id``, by binary search."""
+    held = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    found = F.lit(0)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))] or [F.lit(0)])
+    if bounds:
+        found = F.aggregate(steps, found, lambda below, step: F.when(
+            F.get(held, below + step - 1) <= doc_id, below + step).otherwise(below))
+    return F.when(doc_id.isNotNull(), found)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` (doc_id unique) with next_<column> from the document with the
     next smaller doc_id; the smallest is followed by the largest.
 
-    Rows are dealt to ranges of ids.  The first row of a range also goes to the
-    range before it, so each row finds its successor in its own range."""
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    ranges = max(1, min(RANGES, (rows or 0) // RANGE_ROWS))
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    dealt = docs.withColumn("_range", F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)).cast("long"))
+    Rows are dealt to ranges of ids that hold about as many rows each.  The first
+    row of a range also goes to the range before it, so each row finds its
+    successor in its own range."""
+    dealt = docs.withColumn("_range", _range_of(F.col("doc_id"), _range_bounds(docs)))
     firsts = dealt.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
     before = firsts.select("doc_id", F.coalesce(
         F.lag("_range").over(Window.orderBy(F.desc("_range"))),

@@ -1,5 +1,7 @@
 """Passages, near duplicates, fingerprints, licenses and benchmark leaks."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -140,6 +142,35 @@ def test_short_passage_is_found_in_long_texts(spark):
     assert not set(sketches[0].anchors) & set(sketches[1].anchors)
 
 
+def test_next_document_with_ids_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 10)
+    ids = [-2**63, *range(100), 2**63 - 1]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+    after = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, ["text"]).collect()}
+    assert after == {i: str(j) for i, j in zip(ids, [ids[-1], *ids[:-1]])}
+    bounds = fingerprints._range_bounds(docs)
+    dealt = docs.groupBy(fingerprints._range_of(F.col("doc_id"), bounds)).count().collect()
+    assert len(dealt) == 10 and max(r["count"] for r in dealt) <= 20
+    assert fingerprints.with_next(docs.where("false"), ["text"]).count() == 0
+
+
+def test_added_character_leaves_unspaced_text_alike(spark):
+    text = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FFF, 800)))
+    pair = spark.createDataFrame([(text, "\u4e00" + text)], "a string, b string")
+    pair = fingerprints.with_anchors(fingerprints.with_anchors(pair, "a", "x"), "b", "y")
+    assert pair.select(fingerprints.likeness(F.col("x"), F.col("y"))).first()[0] > 0.9
+
+
+def test_repeated_wording_is_no_notice(spark):
+    notice = licenses.NOTICES["mit"].split()
+    rows = [(1, "free of charge to " * 45), (2, " ".join(notice[:8]) + " x" * 50 + " " + " ".join(notice[8:16])),
+            (3, "x " * 9 + " ".join(notice))]
+    found = {r.doc_id: [(x.label, x.start, x.share) for x in r.found]
+             for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [], 2: [], 3: [("mit", 9, 1.0)]}
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_licenses(spark):
     notice = licenses.NOTICES["mit"]
     rows = [(1, "Under the MIT License. mit-license"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"), (3, None), (4, ""),
@@ -162,7 +193,30 @@ def test_benchmark_leaks(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (decontamination.BLOCK_WORDS, 20):
         found = {(r.doc_id, r.item_id): r.start for r in decontamination.find_leaks(docs, benchmark, block).collect()}
-        assert found == {(1, 1): 50, (2, 2): 0, (7, 1): -20, (9, 2): 0, (9, 5): 15}
+        assert found == {(1, 1): 50, (2, 2): 0, (6, 3): 0, (7, 1): -20, (9, 2): 0, (9, 5): 15}
+    assert decontamination.find_leaks(docs.where("false"), benchmark).count() == 0
+    assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
+
+
+def test_short_benchmark_items_equal_brute_force(spark):
+    items = {size: text_of(100 + size, size).split() for size in range(1, 14)}
+    rows, expected = [], set()
+    for size, words in items.items():
+        for changed in [(), *combinations(range(size), 1), *combinations(range(size), 2), *combinations(range(size), 3)]:
+            text = ["x" if i in changed else word for i, word in enumerate(words)]
+            rows.append((len(rows), " ".join(["before", *text, "after"])))
+    for doc_id, text in rows:
+        words = text.split()
+        for size, item in items.items():
+            agree = max((sum(a == b for a, b in zip(words[at:], item)) for at in range(len(words) - size + 1)), default=0)
+            if agree >= (size if size < 8 else 0.8 * size):
+                expected.add((doc_id, size))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string"))
+    whole = {(r.doc_id, r.item_id) for r in found.collect()}
+    # Seeds of longer items may miss a stretch with two changed words.
+    assert {x for x in whole if x[1] < 13} == {x for x in expected if x[1] < 13} and whole <= expected
 
 
 def test_words_fold_ascii_only(spark):
