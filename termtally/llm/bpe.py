@@ -8,8 +8,8 @@ finds the lowest rank in use by find-first-set.  A place whose pair has changed
 since it was queued is skipped.
 
 One queue serves all new pre-tokens of a few megabytes of text, so a step merges
-thousands of pairs at once and a pre-token of any length costs no more than as
-many short ones.
+thousands of pairs at once, also within one pre-token, as long as none of them
+brings up a lower rank.
 """
 
 from __future__ import annotations
@@ -177,6 +177,19 @@ class Encoder:
         at = np.searchsorted(self.pair_keys, key)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], _NONE)
 
+    def _brings_lower(self, rank: int, places: np.ndarray, symbol: np.ndarray, after: np.ndarray,
+                      before: np.ndarray) -> np.ndarray:
+        """Whether the merge at each place, after those before it, makes a pair of
+        a lower rank with the symbol on either side."""
+        none = len(symbol) - 1
+        left, right = before[places], after[after[places]]
+        merged = np.zeros(len(places), bool)
+        merged[1:] = right[:-1] == places[1:]
+        new = np.full(len(places), rank)
+        with_left = np.where(left < none, self._rank(np.where(merged, rank, symbol[left]), new), _NONE)
+        with_right = np.where(right < none, self._rank(new, symbol[right]), _NONE)
+        return np.minimum(with_left, with_right) < rank
+
     def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pre-tokens that stand one after another in ``data``, and
         the number of ids of each."""
@@ -204,20 +217,21 @@ class Encoder:
             places = places[pair[places] == rank]
             if not len(places):
                 continue
-            if self.final[rank]:
-                # Of overlapping pairs the first merges, then the third, and so on.
-                number = np.arange(len(places))
-                opens = np.ones(len(places), bool)
-                opens[1:] = after[places[:-1]] != places[1:]
-                places = places[(number - np.maximum.accumulate(np.where(opens, number, 0))) % 2 == 0]
-            else:
-                # A lower rank may appear, so each pre-token merges one pair.
-                first = np.ones(len(places), bool)
-                first[1:] = piece[places[1:]] != piece[places[:-1]]
-                if not first.all():
-                    rest = places[~first]
+            # Of overlapping pairs the first merges, then the third, and so on.
+            number = np.arange(len(places))
+            opens = np.ones(len(places), bool)
+            opens[1:] = after[places[:-1]] != places[1:]
+            every = places
+            places = places[(number - np.maximum.accumulate(np.where(opens, number, 0))) % 2 == 0]
+            if not self.final[rank]:
+                # Where a merge brings up a lower rank, the later places of its pre-token wait.
+                lower = places[self._brings_lower(rank, places, symbol, after, before)]
+                if len(lower):
+                    waits = lambda of: ((at := np.searchsorted(piece[lower], piece[of])) < len(lower)) & (
+                        (stop := lower[np.minimum(at, len(lower) - 1)]) < of) & (piece[stop] == piece[of])
+                    rest = every[waits(every)]
                     queue.push(np.full(len(rest), rank, np.int32), rest)
-                places = places[first]
+                    places = places[~waits(places)]
             gone = after[places]
             beyond = after[gone]
             symbol[places], pair[gone], symbol[gone] = rank, _NONE, -1

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -40,6 +41,18 @@ def test_bpe_agrees_with_tiktoken_and_decodes(odd_docs, tokenizer_dir):
     assert both.where("false").count() == 0
 
 
+def test_long_pre_tokens_take_few_steps(tokenizer_dir, monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir, bpe.RANKS_FILE))
+    library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder, steps, pop = bpe.Encoder(ranks), [], bpe.RankQueue.pop
+    monkeypatch.setattr(bpe.RankQueue, "pop", lambda queue: steps.append(1) or pop(queue))
+    for part in ("st", "the", "in"):
+        text = part * 10_000
+        ids = encoder.encode(pa.array([text], pa.large_string()))[0]
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+    assert len(steps) < 1_000
+
+
 def test_rank_queue_gives_lowest_rank_first():
     queue = bpe.RankQueue()
     queue.push(np.array([70_000, 5, 5, 64]), np.array([1, 9, 2, 3]))
