@@ -202,9 +202,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Windows are judged on ``docs`` as given.  Null and empty texts have no words.
     Repeats within one document and between equal ids stay.  Rows without a
-    doc_id keep all words.  Columns of these names in ``docs`` are replaced."""
-    spans = repeated_spans(docs, window).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    doc_id keep all words.  Columns of these names in ``docs`` are replaced, and
+    a column _spans is left out."""
+    spans = repeated_spans(docs, window).withColumnRenamed("spans", "_spans")
+    joined = docs.drop("_spans").join(spans, "doc_id", "left")
     schema = add_columns(docs, "n_words long, n_removed long, kept_text string", lambda column: []).schema
     taken = [name for name in schema.names if name not in ("n_words", "n_removed", "kept_text")]
 
