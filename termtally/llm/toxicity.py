@@ -3,9 +3,11 @@
 One model is learned from toxic texts and one from ordinary ones, both over
 letters: the chance of a letter after the three before it.  Counts of each
 class are discounted, and what the discount frees is spread by backoff counts
-that both classes share, so an expression that one class has hardly seen
-neither convicts nor clears a text.  A text's score compares its likelihoods
-under the two models, normalised by the root of its length.
+that both classes share: in how many different contexts of three letters a
+letter follows the last two of them.  So an expression that one class has
+hardly seen neither convicts nor clears a text.  A text's score compares its
+likelihoods under the two models in its most toxic passage, normalised by the
+passage's length, so a few insults count as much in a long text as in a short one.
 
 The models learn from at most ``TRAINING_ROWS`` labelled texts (a random
 choice by hash of the id), so labels are broadcast at a bounded size and no
@@ -31,8 +33,10 @@ LONG, SHORT = 1 << 16, 1 << 14
 #: A letter within its context: the low six bits tell apart a-z, the space and
 #: the later bytes of a UTF-8 character.
 LETTERS = 64
+#: Letters of a passage.
+PASSAGE = 64
 #: Scores are counted in steps of this size to fit the logistic curve.
-STEP = 0.05
+STEP = 0.01
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,7 +44,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 @dataclass
 class Model:
     """``counts[k]`` says how often class k shows a letter in a context, and
-    ``shared`` the same over both classes for shorter contexts."""
+    ``shared`` in how many contexts of either class it follows a shorter one."""
 
     counts: np.ndarray
     shared: np.ndarray
@@ -69,9 +73,22 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc[at], slot(three, 16) * LETTERS + letter, slot(two, 14) * LETTERS + letter
 
 
+def _most_toxic(doc: np.ndarray, ratio: np.ndarray, rows: int) -> np.ndarray:
+    """The highest mean of ``PASSAGE`` neighbouring ratios of each text.  A shorter
+    text counts as filled up with letters that speak for neither class."""
+    total, at = np.append(0, np.cumsum(ratio)), np.arange(len(doc))
+    first = np.searchsorted(doc, np.arange(rows))
+    best = np.zeros(rows)
+    if len(doc):
+        held = np.unique(doc)
+        sums = total[1:] - total[np.maximum(at - PASSAGE + 1, first[doc])]
+        best[held] = np.maximum.reduceat(sums, first[held])
+    return best / PASSAGE
+
+
 def _compare(column: pa.Array, model: Model, own: np.ndarray | None = None) -> np.ndarray:
-    """Log-likelihood under the toxic model less that under the ordinary one,
-    by the root of the length.  ``own`` is the class of each text if the model
+    """Log-likelihood under the toxic model less that under the ordinary one, a
+    letter, in the most toxic passage of each text.  ``own`` is the class of each text if the model
     has learned from it; each letter then leaves itself out."""
     doc, gram, short = _grams(column)
     context, lower, chance = gram // LETTERS, model.lower[short], []
@@ -81,24 +98,24 @@ def _compare(column: pa.Array, model: Model, own: np.ndarray | None = None) -> n
             mine = own[doc] == k
             seen, total = np.maximum(seen - mine, 0), np.maximum(total - mine, 0)
         chance.append((np.maximum(seen - DISCOUNT, 0) + model.free[k][context] * lower) / (total + 0.5))
-    sums = np.bincount(doc, np.log(chance[1] / chance[0]), len(column))
-    return sums / np.sqrt(np.maximum(np.bincount(doc, minlength=len(column)), 1))
+    return _most_toxic(doc, np.log(chance[1] / chance[0]), len(column))
 
 
 def _count(batches):
-    """Counts of one task: kind 0 and 1 by class, 2 in shorter contexts."""
-    counts, shared = np.zeros((2, LONG * LETTERS), np.int64), np.zeros(SHORT * LETTERS, np.int64)
+    """Counts of one task by class, with the slot in the shorter context."""
+    counts, shorter = np.zeros((2, LONG * LETTERS), np.int64), np.full(LONG * LETTERS, SHORT * LETTERS, np.int32)
     for batch, column in slices(batches):
         doc, gram, short = _grams(column)
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[doc]
         for k in (0, 1):
             counts[k] += np.bincount(gram[toxic == k], minlength=counts.shape[1])
-        shared += np.bincount(short, minlength=len(shared))
-    for kind, table in enumerate((*counts, shared)):
+        # Where contexts share a slot, the smallest speaks for it whatever the order of the texts.
+        np.minimum.at(shorter, gram, short.astype(np.int32))
+    for k, table in enumerate(counts):
         slot = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(slot), kind), pa.int32()), pa.array(slot, pa.int32()),
-             pa.array(table[slot])], names=["kind", "slot", "n"])
+            [pa.array(np.full(len(slot), k), pa.int32()), pa.array(slot, pa.int32()), pa.array(shorter[slot]),
+             pa.array(table[slot])], names=["toxic", "slot", "shorter", "n"])
 
 
 def _fit_curve(score: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -126,14 +143,14 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
     known = (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
              .join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    found = (known.transform(in_small_batches).mapInArrow(_count, "kind int, slot int, n long")
-             .groupBy("kind", "slot").agg(F.sum("n").alias("n")).toArrow())
-    kind, slot, n = (found.column(c).to_numpy() for c in ("kind", "slot", "n"))
-    counts, shared = np.zeros((2, LONG * LETTERS), np.float32), np.zeros(SHORT * LETTERS, np.float32)
+    found = (known.transform(in_small_batches).mapInArrow(_count, "toxic int, slot int, shorter int, n long")
+             .groupBy("slot").agg(F.min("shorter").alias("shorter"), *[
+                 F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)]).toArrow())
+    slot, shorter = found.column("slot").to_numpy(), found.column("shorter").to_numpy()
+    counts = np.zeros((2, LONG * LETTERS), np.float32)
     for k in (0, 1):
-        counts[k][slot[kind == k]] = n[kind == k]
-    shared[slot[kind == 2]] = n[kind == 2]
-    model = Model(counts, shared)
+        counts[k][slot] = found.column(f"n{k}").to_numpy()
+    model = Model(counts, np.bincount(shorter, minlength=SHORT * LETTERS).astype(np.float32))
     if not counts.any(axis=1).all():
         model.slope, model.bias = 0.0, -30.0
         return model
@@ -154,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
 
 def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with column toxicity, the chance from 0 to 1 that a text is
-    toxic.  Null, empty and letterless texts get the chance of a text that
+    toxic; a column toxicity in ``docs`` is replaced.  Null, empty and letterless texts get the chance of a text that
     speaks for neither class."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
