@@ -105,13 +105,47 @@ def test_base_score_and_model_score(spark):
     assert language_model.with_scores(docs, model, exact).where("n_known > 0").count() == 0
 
 
+def typical(n):
+    level = math.floor(math.log2(n) * language_model.SCALE + 1e-9) + 1
+    return float(language_model._typical(np.array(level)))
+
+
+@pytest.mark.parametrize("segments", [1 << 10, 1])
+def test_score_uses_every_pair_of_neighbours(spark, monkeypatch, segments):
+    # Small segments make the filter take several blocks.
+    if segments == 1:
+        monkeypatch.setattr(language_model, "ENTRY_BITS", 2_000)
+    monkeypatch.setattr(language_model, "BLOCK_SEGMENTS", segments)
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(n)}" for n in random.zipf(1.3, 40) % 400) for _ in range(40)] + ["", None, "new words w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words, pairs = Counter(), Counter()
+    for text in texts[:30]:
+        own = [*text.split(), None]
+        words.update(own)
+        pairs.update(zip(own, own[1:]))
+    total, once = sum(words.values()), sum(n == 1 for n in words.values())
+    model, exact = language_model.fit(docs.where("doc_id < 30"))
+    assert (len(list(model.blocks())) > 1) == (segments == 1)
+    for row in language_model.with_scores(docs, model, exact).collect():
+        own, expected = [*(texts[row.doc_id] or "").split(), None], 0
+        for before, word in zip(["", *own], own):
+            chance = typical(words[word]) / (total + 1) if words[word] else 1 / (total + once + 1)
+            if words[before]:
+                given = typical(pairs[before, word]) / typical(words[before]) if pairs[before, word] else 0
+                chance = (chance + min(given, 1)) / 2
+            expected += math.log10(min(chance, 1))
+        assert row.score == pytest.approx(expected, abs=1.0)
+
+
 def test_filter_returns_levels(spark):
     rows = [(int(k), int(n)) for k, n in zip(np.random.default_rng(1).integers(-2**62, 2**62, 300), range(1, 301))]
-    table, lowest = language_model._build_filter(spark.createDataFrame(rows, "key long, n long"))
+    table, depth = language_model._build_filter(spark.createDataFrame(rows, "key long, n long"))
+    block, = language_model.Model(table, depth, None, None, 0, 0, 0).blocks()
     keys = np.array([k for k, _ in rows]).view(np.uint64)
     expected = [math.floor(math.log2(n) * language_model.SCALE + 1e-9) + 1 for _, n in rows]
-    assert lowest == 1 and table.levels(keys).tolist() == expected
-    assert not table.levels(keys + np.uint64(1)).any()
+    assert block.levels(keys).tolist() == expected
+    assert not block.levels(keys + np.uint64(1)).any()
 
 
 def test_toxicity_of_held_out_texts(spark):
