@@ -171,6 +171,12 @@ def test_repeated_wording_is_no_notice(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_with_equal_or_null_ids_are_scanned_apart(spark):
+    rows = [(1, "mit license"), (1, "mit license"), (None, "cc by nc"), (None, "no words of that kind")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, len(r.found)) for r in found.collect()) == [(0, 3, 1), (0, 5, 0), (1, 2, 1), (1, 2, 1)]
+
+
 def test_licenses(spark):
     notice = licenses.NOTICES["mit"]
     rows = [(1, "Under the MIT License. mit-license"), (2, "Apache License, Version 2.0 and CC BY-NC 4.0"), (3, None), (4, ""),
