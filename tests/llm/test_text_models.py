@@ -11,6 +11,7 @@ import sentencepiece
 import tiktoken
 
 from termtally.llm import bpe, language, language_model, token_counts, toxicity
+from termtally.session import shared_dir
 
 ODD_TEXTS = [
     None, "", " ", "  a b  c \n d ", "it's we'll 'twas ''s 'S 'red \n'st", "a" * 3000, "ab" * 500 + "  ",
@@ -138,6 +139,17 @@ def test_score_uses_every_pair_of_neighbours(spark, monkeypatch, segments):
         assert row.score == pytest.approx(expected, abs=1.0)
 
 
+def test_scores_write_no_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_SEGMENTS", 1)
+    docs = spark.createDataFrame([(i, f"some words w{i}") for i in range(20)], "doc_id long, text string")
+    model, exact = language_model.fit(docs)
+    assert len(list(model.blocks())) > 1
+    written = lambda: {name for _, _, names in os.walk(shared_dir(spark)) for name in names}
+    before = written()
+    assert language_model.with_scores(docs, model, exact).count() == 20
+    assert written() == before
+
+
 def test_filter_returns_levels(spark):
     rows = [(int(k), int(n)) for k, n in zip(np.random.default_rng(1).integers(-2**62, 2**62, 300), range(1, 301))]
     table, depth = language_model._build_filter(spark.createDataFrame(rows, "key long, n long"))
