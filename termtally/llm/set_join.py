@@ -15,6 +15,7 @@ between sets are asked for, so most pairs of a large bucket never need a look:
    Those outside the largest component are held against all others, in blocks of
    bounded size: first by a parity bitmap of each set, whose differing bits never
    outnumber the differing items, and only where that leaves a partner by the sets themselves.
+   A bitmap is as long as its set needs to differ from unrelated ones, about a 64th of the set.
 
 Whole sets are large, so only those of groups that meet another are ever written or moved.
 
@@ -40,8 +41,8 @@ PERCENT = 85
 SLOTS = 1 << 19
 #: Sets on either side of one comparison, about.
 BLOCK = 400
-#: Words of 64 bits in a parity bitmap.
-BITMAP = 16
+#: Words of 64 bits in a parity bitmap, at least and at most.
+BITMAP, LONGEST_BITMAP = 1 << 4, 1 << 11
 #: Sets that are sent to all tasks at most, at about 60 bytes each.
 SENT_SETS = 1_000_000
 
@@ -140,17 +141,18 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose bitmaps allow a link."""
     def run(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"parity_{x}").to_pylist()), np.uint64).reshape(-1, BITMAP) for x in "ab")
-            both = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(_alike(a ^ b, both, percent)))
+            both = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
+            keep = [bool(_alike(np.bitwise_xor(*_bitmaps(pair)), n, percent))
+                    for *pair, n in zip(*(batch.column(f"parity_{x}").to_pylist() for x in "ab"), both)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     of = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def _alike(differing: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+def _alike(differing: np.ndarray, both: np.ndarray | int, percent: int) -> np.ndarray:
     """Whether bitmaps differ no more than linked sets of ``both`` sizes together do."""
-    return np.bitwise_count(differing).sum(axis=1, dtype=np.int64) * (100 + percent) <= both * (100 - percent)
+    return np.bitwise_count(differing).sum(axis=-1, dtype=np.int64) * (100 + percent) <= both * (100 - percent)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,19 +169,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _parity(items: np.ndarray) -> np.ndarray:
-    """A bitmap in which each item flips one bit."""
-    bits = np.bincount((items >> np.uint64(20)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP) % 2
+    """A bitmap in which each item flips one bit, with a bit or more for each item up to the longest."""
+    size = 64 * min(max(BITMAP, 1 << (len(items) // 64).bit_length()), LONGEST_BITMAP)
+    bits = np.bincount((items >> np.uint64(20)).astype(np.int64) % size, minlength=size) % 2
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
+def _bitmaps(packed: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of the shortest one's length.  The parts of a longer one are
+    laid over each other, which gives the bitmap that its set has at that length."""
+    lengths = set(map(len, packed))
+    words = min(lengths, default=8) // 8
+    if len(lengths) < 2:
+        return np.frombuffer(b"".join(packed), np.uint64).reshape(-1, words)
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, words)) for own in packed], np.uint64)
+
+
 def _partners(queries: pa.Table, rows: pa.Table, percent: int):
     """For each query its place and the rows that may link to it: those of other
-    components whose bitmap differs no more than linked sets of both sizes do."""
+    components whose size is near and whose bitmap differs no more than linked sets of both sizes do."""
     component, sizes = (rows.column(c).to_numpy() for c in ("component", "n"))
-    bitmap = lambda table: np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(-1, BITMAP)
-    maps = bitmap(rows)
-    for place, (mine, n, own) in enumerate(zip(*(queries.column(c).to_pylist() for c in ("component", "n")), bitmap(queries))):
-        yield place, np.flatnonzero((component != mine) & _alike(maps ^ own, sizes + n, percent))
+    maps = _bitmaps(queries.column("parity").to_pylist() + rows.column("parity").to_pylist())
+    asked, maps = maps[:queries.num_rows], maps[queries.num_rows:]
+    for place, (mine, n, own) in enumerate(zip(*(queries.column(c).to_pylist() for c in ("component", "n")), asked)):
+        near = np.flatnonzero((component != mine) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)))
+        yield place, near[_alike(maps[near] ^ own, sizes[near] + n, percent)] if len(near) else near
 
 
 def _with_partner(percent: int):

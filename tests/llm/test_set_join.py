@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from termtally.llm import set_join
@@ -63,3 +64,15 @@ def test_chains_of_edits_and_odd_texts(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert set_join.linked_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_sets_are_told_apart_without_their_items(spark):
+    pick = np.random.default_rng(5)
+    some = lambda n: pick.integers(0, 1 << 63, n).astype(np.uint64)
+    long = some(9_000)
+    # The second and third are near the first; the last two only share a third with it, or nothing.
+    made = [long, np.append(long[:8_400], some(500)), long[:8_100], np.append(long[:4_500], some(4_500)), some(8_500)]
+    sets = spark.createDataFrame([(i, len(items), bytearray(set_join._parity(items).tobytes())) for i, items in enumerate(made)],
+                                 "id long, n long, parity binary")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 5)], "a long, b long")
+    assert _got(set_join._possible(pairs, sets, 85)) == [(0, 1), (0, 2)]
