@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +161,20 @@ def test_filter_returns_levels(spark):
     assert not block.levels(keys + np.uint64(1)).any()
 
 
+def test_each_block_is_asked_for_its_own_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ENTRY_BITS", 20_000)
+    monkeypatch.setattr(language_model, "BLOCK_SEGMENTS", 1)
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 300, np.uint64))
+    rows = [(int(k), 4) for k in keys.view(np.int64)]
+    table, depth = language_model._build_filter(spark.createDataFrame(rows, "key long, n long"))
+    blocks = list(language_model.Model(table, depth, None, None, 0, 0, 0).blocks())
+    asked, levels = [], language_model.Block.levels
+    monkeypatch.setattr(language_model.Block, "levels", lambda block, own: asked.append(len(own)) or levels(block, own))
+    found, = language_model._levels([keys], [SimpleNamespace(value=block) for block in blocks])
+    assert len(blocks) > 1 and sum(asked) == len(keys)
+    assert found.tolist() == [2 * language_model.SCALE + 1] * len(keys)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up texts; "grumbol" stands for an insult.
     random = np.random.default_rng(2)
