@@ -10,8 +10,9 @@ A short item is compared whole, from its first word: masks that share out its
 words find it in spite of the words that may differ, and one of fewer than eight
 words must stand in the text unchanged.
 
-The benchmark is searched in blocks of bounded size, each of them broadcast, so
-texts are neither shuffled nor paired with each other.
+The benchmark is searched in blocks of bounded size, broadcast one after another,
+so texts are neither shuffled nor paired with each other.  A hit carries only the
+words of its text that lie opposite the item, however long the text is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtally.llm.native_words import folded_words, phrase_hash
+from termtally.session import new_work_dir
 
 #: Words that a leaked stretch has at least (all of a shorter item), and the
 #: share of them that must agree.
@@ -43,7 +45,7 @@ def short_masks(size: int) -> tuple[tuple[int, ...], ...]:
 
 
 def _leaks_of(lines: DataFrame, items: DataFrame, masks: list[tuple[int, tuple[int, ...]]]) -> DataFrame:
-    words, at, item, place = F.col("words"), F.col("at"), F.col("item_words"), F.col("place")
+    opposite, start, item, place = F.col("opposite"), F.col("start"), F.col("item_words"), F.col("place")
 
     def fits(size: int, mask: tuple[int, ...]) -> Column:
         if size < STRETCH:
@@ -51,23 +53,29 @@ def _leaks_of(lines: DataFrame, items: DataFrame, masks: list[tuple[int, tuple[i
         return (F.size(item) >= STRETCH) & (F.size(item) > place + mask[-1])
 
     seeds = (items.select("item_id", F.posexplode("item_words").alias("place", "_"), "item_words")
-             .select("item_id", "place", F.posexplode(F.array(*[
+             .select("item_id", "place", F.size(item).alias("item_size"), F.posexplode(F.array(*[
                  F.when(fits(size, mask), phrase_hash(item, place, mask)) for size, mask in masks])
              ).alias("mask", "seed")).where("seed IS NOT NULL"))
+    # All hits of a text are in memory at once, so they must not hold the text itself.
     hits = (lines.join(F.broadcast(seeds), ["mask", "seed"])
+            .withColumn("start", F.col("at") - place)
+            .select("doc_id", "item_id", "place", "start",
+                    F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("item_size")).alias("opposite"))
             .join(F.broadcast(items), "item_id"))
+
+    def same(i: Column) -> Column:
+        """Whether the text has the item's word ``i`` at its place."""
+        return F.coalesce(F.get(opposite, i + F.least(start, F.lit(0))) == F.get(item, i), F.lit(False))
+
     # In a run of hits on one alignment the first speaks for all; short items have none before their first word.
-    before = reduce(lambda a, b: a & b, [
-        F.coalesce(F.get(words, at + o) == F.get(item, place + o), F.lit(False))
-        for o in sorted({o - 1 for mask in MASKS for o in mask})])
-    start = at - place
-    agree = F.transform(item, lambda word, i: F.coalesce(F.get(words, start + i) == word, F.lit(False)).cast("int"))
+    before = reduce(lambda a, b: a & b, [same(place + o) for o in sorted({o - 1 for mask in MASKS for o in mask})])
+    agree = F.transform(item, lambda _, i: same(i).cast("int"))
     length = F.least(F.size(item), F.lit(STRETCH))
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size(item) - length + 1),
         lambda i: F.aggregate(F.slice("agree", i, length), F.lit(0), lambda a, b: a + b)))
     return (hits.where(~before).withColumn("agree", agree).where(best >= F.when(length < INEXACT, length).otherwise(F.ceil(length * AGREEMENT)))
-            .select("doc_id", "item_id", start.alias("start"), F.size(item).alias("item_size"),
+            .select("doc_id", "item_id", "start", F.size(item).alias("item_size"),
                     F.aggregate("agree", F.lit(0), lambda a, b: a + b).alias("n_same")))
 
 
@@ -98,6 +106,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_W
                      F.posexplode(F.array(*[phrase_hash(words, at, mask) for _, mask in masks])).alias("mask", "seed")))
     found = [_leaks_of(lines, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), masks)
              for block in range(blocks)]
+    if blocks > 1:
+        # In one query the broadcasts of all blocks would be held together.
+        spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "leaks")
+        for block, leaks in enumerate(found):
+            leaks.write.parquet(f"{work}/{block}")
+        found = [spark.read.schema(leaks.schema).parquet(f"{work}/{block}") for block, leaks in enumerate(found)]
     return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_same", (-F.col("start")).alias("last"), "item_size")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.last")).cast("long").alias("start"),

@@ -204,6 +204,14 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_long_text_full_of_benchmark_items(spark):
+    # Held once for each of its 48,000 hits, this text would fill any memory.
+    item = text_of(1, 60)
+    found = decontamination.find_leaks(spark.createDataFrame([(1, " ".join([item] * 400))], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.start, r.n_same, r.share) for r in found.collect()] == [(1, 1, 0, 60, 1.0)]
+
+
 def test_short_benchmark_items_equal_brute_force(spark):
     items = {size: text_of(100 + size, size).split() for size in range(1, 14)}
     rows, expected = [], set()
