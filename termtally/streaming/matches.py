@@ -15,16 +15,58 @@ from termtally.streaming.jobs import line_stream, table_glob
 #: Lines match if they were received at most so long apart.
 LIMIT_HOURS = 90 * 24
 #: An export file holds a month of lines, so a line can be that much older than the newest one read.
-LATENESS = "31 days"
+LATENESS_HOURS = 31 * 24
+PAIR = "class_line_id long, department_line_id long, semester string, room string"
 
 
-def _slots(lines: DataFrame, records, name: str) -> DataFrame:
-    """Where and when each line's section meets; a line loaded twice comes once."""
-    once = lines.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(["line_id"])
-    return (placed_sections(records(once, ("line_id", "received_at")), ("line_id", "received_at"))
+def _slots(lines: DataFrame, records, feed: str) -> DataFrame:
+    """Where and when each line's section meets."""
+    return (placed_sections(records(lines, ("line_id", "received_at")), ("line_id", "received_at"))
             .where(F.size("days") > 0)
-            .select(F.col("line_id").alias(f"{name}_line_id"), F.col("received_at").alias(f"{name}_received_at"),
-                    "semester", "room", "days", "start_minute"))
+            .select(F.lit(feed).alias("feed"), "line_id", "received_at", "semester", "room", "days", "start_minute"))
+
+
+def _still_open(lines: DataFrame) -> DataFrame:
+    """The lines that one yet to come may match: all, until both feeds have sent some."""
+    newest = [r.at for r in lines.groupBy("feed").agg(F.max("received_at").alias("at")).collect()]
+    if len(newest) < 2:
+        return lines
+    return lines.where(F.col("received_at") >= F.lit(min(newest)) - F.expr(f"INTERVAL {LIMIT_HOURS + LATENESS_HOURS} HOURS"))
+
+
+def _pairs(lines: DataFrame) -> DataFrame:
+    """Matches in which at least one line is new."""
+    def side(feed: str, name: str) -> DataFrame:
+        return lines.where(F.col("feed") == feed).drop("feed").withColumnsRenamed(
+            {c: f"{name}_{c}" for c in ("line_id", "received_at", "new")})
+
+    limit = F.expr(f"INTERVAL {LIMIT_HOURS} HOURS")
+    at, other = F.col("class_received_at"), F.col("department_received_at")
+    return (side(exports.CLASS, "class").join(side(exports.DEPARTMENT, "department"), ["semester", "room", "days", "start_minute"])
+            .where((at >= other - limit) & (at <= other + limit) & (F.col("class_new") | F.col("department_new")))
+            .select("class_line_id", "department_line_id", "semester", "room"))
+
+
+def _match_writer(out: str):
+    """A ``foreachBatch`` function that appends each batch's matches to ``out/pairs``.
+
+    The lines that may still match are handed from batch to batch in
+    ``out/open_lines``.  A batch repeated after a stop finds the same lines there,
+    so it gives the same pairs, and only missing ones are appended."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, line = batch.sparkSession, ["feed", "line_id"]
+        lines = batch.dropDuplicates(line).withColumn("new", F.lit(True))
+        known = sink.read_if_written(spark, f"{out}/open_lines/{sink.BATCH}={batch_id - 1}", batch.schema)
+        if known is not None:
+            lines = lines.join(known.select(*line), line, "left_anti").unionByName(known.withColumn("new", F.lit(False)))
+        lines = lines.persist()
+        try:
+            sink.append_missing(spark, _pairs(lines), ["class_line_id", "department_line_id"],
+                                f"{out}/pairs/{sink.BATCH}={batch_id}")
+            sink.append_missing(spark, _still_open(lines).drop("new"), line, f"{out}/open_lines/{sink.BATCH}={batch_id}")
+        finally:
+            lines.unpersist()
+    return write
 
 
 def stream_feed_matches(spark: SparkSession, source_dir: str, class_glob: str, department_glob: str,
@@ -32,20 +74,18 @@ def stream_feed_matches(spark: SparkSession, source_dir: str, class_glob: str, d
     """Pairs of a class and a department line with equal semester, room, days
     and start, received within the limit of each other.
 
-    A pair is given once its second line has arrived.  Both inputs have a
-    watermark, so the join forgets a line when no partner can come any more.
+    A pair is given once its second line has arrived.  Lines meet in an ordinary
+    join that can spill to disk, so a first batch may hold years of them; what is
+    kept for later batches are the lines of the last months.
     """
-    classes = _slots(line_stream(spark, source_dir, class_glob, max_files_per_trigger),
-                     exports.class_meeting_records, "class")
-    departments = _slots(line_stream(spark, source_dir, department_glob, max_files_per_trigger),
-                         exports.department_meeting_records, "department")
-    limit = F.expr(f"INTERVAL {LIMIT_HOURS} HOURS")
-    near = ((F.col("class_received_at") >= F.col("department_received_at") - limit)
-            & (F.col("class_received_at") <= F.col("department_received_at") + limit))
-    same = [classes[c] == departments[c] for c in ("semester", "room", "days", "start_minute")]
-    pairs = classes.join(departments, [*same, near]).select(
-        "class_line_id", "department_line_id", classes["semester"], classes["room"])
-    return sink.append_new_rows(pairs, out, "matches")
+    lines = (_slots(line_stream(spark, source_dir, class_glob, max_files_per_trigger),
+                    exports.class_meeting_records, exports.CLASS)
+             .unionByName(_slots(line_stream(spark, source_dir, department_glob, max_files_per_trigger),
+                                 exports.department_meeting_records, exports.DEPARTMENT)))
+    sink.run_until_caught_up(lines.writeStream.option("checkpointLocation", f"{out}/_pairs_checkpoint")
+                             .foreachBatch(_match_writer(out)).trigger(availableNow=True).start())
+    pairs = sink.read_if_written(spark, f"{out}/pairs", PAIR)
+    return spark.createDataFrame([], PAIR) if pairs is None else pairs.drop(sink.BATCH)
 
 
 def feed_match_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -207,6 +207,17 @@ def test_matches_of_two_feeds_across_restarts(spark):
     assert run() == [(1, 2), (3, 2), (3, 3)]
 
 
+def test_matches_keep_only_lines_that_may_still_match(spark):
+    src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
+    days = range(0, 1_000, 10)
+    _write_file(src, "class_1.parquet", [(i, "a", _at(i), f"1,Fall 2030,Oak {i},M,0900,1000,Logic,1,2") for i in days])
+    _write_file(src, "dept_1.parquet", [(i, "d", _at(i), f"1,x,x,Fall 2030,MTH,Oak {i},M,0900,1000,x,1") for i in days])
+    found = matches.stream_feed_matches(spark, src, "class_*.parquet", "dept_*.parquet", out)
+    assert _rows(found.select("class_line_id", "department_line_id")) == [(i, i) for i in days]
+    kept = spark.read.parquet(out + "/open_lines")
+    assert _rows(kept.groupBy("feed").agg(F.min("line_id"), F.count("*"))) == [("class", 870, 13), ("department", 870, 13)]
+
+
 def test_late_line_joins_two_bursts(spark):
     src, out = tempfile.mkdtemp(prefix="termtally-src-"), tempfile.mkdtemp(prefix="termtally-out-") + "/o"
     line = "1,Fall 2030,x,x,x,x,x,x,x"
