@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,17 +117,19 @@ def _prefixes(docs: DataFrame, frequencies, size: int, percent: int) -> DataFram
     return _per_document(docs, size, "prefix array<long>, parity binary", make)
 
 
+def _sent(sets: DataFrame) -> DataFrame:
+    """``sets`` to join with: sent to all tasks up to a checked number, and shuffled beyond it."""
+    return F.broadcast(sets) if sets.count() <= SENT_SETS else sets
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """Sorted items of the ``wanted`` sets (id, doc_id, key, key2), made again from their texts.
 
-    A text is found by its id; where several rows share one, the key tells them
-    apart.  Up to a checked number of sets, they are sent to the texts; more are joined by shuffle.
+    A text is found by its id; where several rows share one, the key tells them apart.
     """
     by_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("by_id")
     wanted = wanted.select("id", by_id, F.col("key").alias("wanted"), F.col("key2").alias("wanted2"))
-    if wanted.count() <= SENT_SETS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(by_id, "text").join(wanted, "by_id").dropDuplicates(["by_id", "id", "text"]).drop("by_id")
+    texts = docs.select(by_id, "text").join(_sent(wanted), "by_id").dropDuplicates(["by_id", "id", "text"]).drop("by_id")
     items = lambda row, items, cuts: [pa.array([items[low:high].tobytes() for low, high in zip(cuts, cuts[1:])], pa.binary())]
     return _per_document(texts, size, "items binary", items).where("key = wanted AND key2 = wanted2").select("id", "items")
 
@@ -260,18 +262,21 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     frequencies = spark.sparkContext.broadcast(_frequencies(docs, size))
     keyed = saved(_prefixes(docs, frequencies, size, percent).withColumn("row", F.monotonically_increasing_id()), "documents")
-    # Equal sets are one, known by its first row; groups are known by their first set.
-    same = ["n", "key", "key2"]
+    # Equal sets are one, known by its first row; groups are known by their first set.  Prefixes
+    # and bitmaps stay in the table of documents, where that row has them.
+    same, alike = ["n", "key", "key2"], ["n", "g1", "g2"]
     filled = keyed.where("n > 0")
-    sets = saved(filled.groupBy(*same).agg(F.min(F.struct("row", "doc_id", "prefix", "parity")).alias("first"))
-                 .select(F.col("first.row").alias("id"), *same, "first.doc_id", "first.prefix", "first.parity"), "sets")
-    alike = ["n", F.xxhash64("prefix").alias("g1"), F.xxhash64(F.reverse("prefix")).alias("g2")]
+    sets = saved(filled.select("row", "doc_id", *same, F.xxhash64("prefix").alias("g1"), F.xxhash64(F.reverse("prefix")).alias("g2"))
+                 .groupBy(*same).agg(F.min(F.struct("row", "doc_id", "g1", "g2")).alias("first"))
+                 .select(F.col("first.row").alias("id"), *same, "first.doc_id", "first.g1", "first.g2"), "sets")
+    bitmaps = filled.select(F.col("row").alias("id"), "n", "parity")
     groups = sets.groupBy(*alike).agg(F.min("id").alias("group"), F.count("*").alias("sets"))
-    members = saved(sets.select("id", *alike).join(groups, ["n", "g1", "g2"]).select("group", "id", "sets"), "members")
+    members = saved(sets.select("id", *alike).join(groups, alike).select("group", "id", "sets"), "members")
 
-    places = (sets.join(members.where("id = group").select("id"), "id")
-              .select(F.col("id").alias("group"), "n", F.explode("prefix").alias("item")))
-    met = saved(places.join(places.groupBy("item").count().where("count > 1").select("item"), "item"), "met")
+    places = (filled.select(F.col("row").alias("group"), "n", "prefix")
+              .join(_sent(members.where("id = group").select("group")), "group")
+              .select("group", "n", F.explode("prefix").alias("item")))
+    met = saved(places.withColumn("held", F.count("*").over(Window.partitionBy("item"))).where("held > 1").drop("held"), "met")
     # Sizes of linked sets lie in one band or in neighbouring ones.
     low = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     banded = met.select("group", "item", F.explode(F.array(low, low + 1)).alias("band"))
@@ -293,7 +298,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     stars = (members.select(F.col("group").alias("a"), F.col("id").alias("b"))
              .unionByName(buckets.select(F.col("hub").alias("a"), F.col("group").alias("b")))
              .where("a != b").distinct())
-    stars = saved(_possible(stars, sets, percent), "stars")
+    stars = saved(_possible(stars, bitmaps, percent), "stars")
     first = saved(_verified(stars, whole(stars.select(F.explode(F.array("a", "b")).alias("id")), "star_sets"), percent),
                   "first_links")
     placed = saved(members.join(_components(first), "id", "left")
@@ -305,7 +310,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
              .select(*bucket, F.col("main.component").alias("main"),
                      F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"),
                      F.ceil((F.col("held") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
-    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(sets.select("id", "n", "parity"), "id"), "unsettled")
+    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(bitmaps, "id"), "unsettled")
     near = saved(_in_blocks(unsettled, _with_partner(percent), "item long, band long, id long").distinct(), "near")
     compared = saved(unsettled.join(near, [*bucket, "id"]).join(whole(near.select("id"), "near_sets"), "id"), "compared")
     late = saved(_in_blocks(compared, _connections(percent), "a long, b long"), "late_links")
