Join first arrivals of late_line_impact without moving records

Symptom: late_line_impact wrote 42 MB and read 51 MB of shuffle for 0.01 GB of input.
Evidence: Each report joined the records with the first arrival of their semester, and each of these joins shuffled every record, because Spark did not know beforehand how small the table of first arrivals is.
Fix: First arrivals are saved as a table before the reports are planned. Spark sends it to all tasks while it is below its broadcast limit and shuffles as before beyond that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 712 s, shuffle 3.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 4416 -> 3193 s, shuffle 21.15 -> 1.34 GB, spill 0.96 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 1 GB of input CPU 951 -> 791 s, shuffle 3.59 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from termtally.plans import duckdb_rules as q
 from termtally.plans import stages
 from termtally.plans.quality import LATE_AFTER_SECONDS
-from termtally.session import ensure_checkpoint_dir
+from termtally.session import ensure_checkpoint_dir, new_work_dir
 from termtally.sources import exports, tables
 
 
 def with_lateness(records: DataFrame) -> DataFrame:
     """``records`` with ``late``: received more than 120 days after the first
-    record of the same semester text.  Saved once, as every report reads it."""
-    ensure_checkpoint_dir(records.sparkSession)
+    record of the same semester text.
+
+    Records are saved once, as every report reads them.  So are the first arrivals:
+    Spark then knows how large they are before it plans the reports, and moves no records
+    to join them unless there are too many semester texts to send to all tasks."""
+    spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = records.checkpoint()
-    first = rows.groupBy("semester").agg(F.min(F.unix_micros("received_at")).alias("_first"))
+    arrivals = f"{new_work_dir(spark, 'late_lines')}/first_arrivals"
+    rows.groupBy("semester").agg(F.min(F.unix_micros("received_at")).alias("_first")).write.parquet(arrivals)
+    first = spark.read.parquet(arrivals)
     late = F.unix_micros("received_at") - F.col("_first") > LATE_AFTER_SECONDS * 1_000_000
     return rows.join(first, "semester").withColumn("late", late).drop("_first")
 

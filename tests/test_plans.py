@@ -3,7 +3,9 @@ partial top-k before the per-semester shuffle."""
 
 import pytest
 
-from termtally.plans import analytics, quality, reports, row_rules
+from pyspark.sql import functions as F
+
+from termtally.plans import analytics, impact, quality, reports, row_rules
 
 
 def _plan(df):
@@ -71,3 +73,27 @@ def test_report_shuffle_counts(spark, sf0001, job, shuffles):
 def test_ties_are_not_gathered_by_semester(spark, sf0001, job):
     """A window would bring all tied rows of a semester into one task."""
     assert "Window" not in _plan(job(spark, sf0001))
+
+
+def test_lateness_moves_no_records(spark):
+    """The first arrivals of a few semesters are sent to the records, however many those are."""
+    records = spark.range(200_000).select(
+        F.concat(F.lit("Fall "), F.col("id") % 20).alias("semester"),
+        F.timestamp_micros(F.col("id") * 86_400_000_000).alias("received_at"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "256k")
+    try:
+        rows = impact.with_lateness(records)
+        assert "hashpartitioning" not in _plan(rows)
+    finally:
+        spark.conf.set(limit, before)
+    assert rows.where("late").count() == 200_000 - 20 * 7  # days 0, 20, ... 120 are on time
+
+
+def test_lateness_of_null_and_repeated_rows(spark):
+    rows = [(1, "a", 0), (1, "a", 0), (2, "a", 121), (3, None, 0), (4, "b", None), (5, "", 500)]
+    records = (spark.createDataFrame(rows, "line_id long, semester string, day long")
+               .withColumn("received_at", F.timestamp_seconds(F.col("day") * 86_400)).drop("day"))
+    assert sorted(tuple(r) for r in impact.with_lateness(records).select("line_id", "late").collect()) == [
+        (1, False), (1, False), (2, True), (4, None), (5, False)]
