Draw samples in small blocks and compare fewer texts in op5_near_duplicates

Symptom: op5_near_duplicates used 927 task seconds for each GB of input, 669 of them in Python.
Evidence: Most Python time went to hashing words, sorting shingles and drawing samples on arrays larger than a processor's cache. Of 6,160 groups sent to the comparison of texts that stay apart, most held no pair that had not been compared before.
Fix: Words are hashed and samples drawn in small blocks, shingles are sorted text by text, and buckets without a pair still to compare are left out before their vectors are joined. Hashes, samples and classes stay the same.
Effect: at 0.6 GB of input CPU 705 -> 505 s, shuffle 2.24 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 7777 -> 4894 s, shuffle 24.44 -> 20.54 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 0.6 GB of input CPU 4677 -> 2674 s, shuffle 2.75 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 150 -> 80 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtally.llm.words import in_small_batches, mix, phrase_hashes, slices, word_hashes, words_of
+from termtally.llm.words import in_small_batches, mix, order_in_texts, phrase_hashes, slices, word_hashes, words_of
 from termtally.operators.components import bipartite_components
 from termtally.session import ensure_checkpoint_dir
 
@@ -38,6 +38,8 @@ BANDS, DRAWS = 12, 3
 SLOTS = 1 << 18
 #: Texts of a bucket on either side of one comparison, about.
 BLOCK = 500
+#: Shingles that one draw looks at together, few enough to stay in a processor's cache.
+DRAWN_SHINGLES = 1 << 14
 
 _TABLE = 1 << 16
 
@@ -85,7 +87,7 @@ def _shingles(column: pa.Array, weights: np.ndarray):
             whole = mix(whole + hashes[start + i])
         doc, shingle = np.append(doc, brief), np.append(shingle, whole)
         weight = np.append(weight, (total[start + size] - total[start]) / size)
-    order = np.lexsort((shingle, doc))
+    order = order_in_texts(doc, shingle)
     doc, shingle, weight = doc[order], shingle[order], weight[order]
     first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1]))[:len(doc)])
     return doc[first], shingle[first], np.round(np.add.reduceat(weight, first) if len(first) else weight, 4)
@@ -101,13 +103,17 @@ def _draws(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, bands: int,
     gamma, gap = random.gamma(2, 1, _TABLE), random.random(_TABLE)
     log_c = np.log(random.gamma(2, 1, _TABLE))
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
-    log_weight, low = np.log(np.maximum(weight, 1e-4)), np.uint64(_TABLE - 1)
-    marks = np.empty((bands * draws, len(first)))
+    log_weight, low = np.log(np.maximum(weight, 1e-4)), _TABLE - 1
+    marks, sampled = np.empty((bands * draws, len(first))), np.empty(len(doc))
     for i in range(bands * draws):
-        x = mix(shingle + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        r, b = gamma[x & low], gap[(x >> np.uint64(16)) & low]
-        steps = np.floor(log_weight / r + b)
-        marks[i] = np.minimum.reduceat(log_c[(x >> np.uint64(32)) & low] - r * (steps - b + 1), first)
+        salt = np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        for start in range(0, len(doc), DRAWN_SHINGLES):
+            part = slice(start, start + DRAWN_SHINGLES)
+            x = mix(shingle[part] + salt).view(np.int64)  # numpy looks up signed places much faster
+            r, b = gamma[x & low], gap[(x >> 16) & low]
+            steps = np.floor(log_weight[part] / r + b)
+            sampled[part] = log_c[(x >> 32) & low] - r * (steps - b + 1)
+        marks[i] = np.minimum.reduceat(sampled, first)
     return doc[first], marks.view(np.uint64).reshape(bands, draws, len(first))
 
 
@@ -146,20 +152,25 @@ def _vectors(docs: DataFrame, weights) -> DataFrame:
     return docs.transform(in_small_batches).mapInArrow(run, "doc_id long, vector binary")
 
 
-def _jaccard(a: bytes, b: bytes) -> float:
-    (x, v), (y, w) = (
-        (np.frombuffer(p, np.uint64, len(p) // 12), np.frombuffer(p, np.float32, offset=len(p) // 12 * 8))
-        for p in (a, b))
+def _unpacked(vector: bytes) -> tuple[np.ndarray, np.ndarray, float]:
+    """Shingles, their weights and the sum of these."""
+    n = len(vector) // 12
+    weight = np.frombuffer(vector, np.float32, offset=n * 8)
+    return np.frombuffer(vector, np.uint64, n), weight, weight.sum(dtype=np.float64)
+
+
+def _jaccard(a: tuple, b: tuple) -> float:
+    (x, v, v_sum), (y, w, w_sum) = a, b
     at = np.minimum(np.searchsorted(y, x), len(y) - 1)
     common = np.minimum(v, w[at])[y[at] == x].sum(dtype=np.float64)
-    return float(common / (v.sum(dtype=np.float64) + w.sum(dtype=np.float64) - common))
+    return float(common / (v_sum + w_sum - common))
 
 
 def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Weighted Jaccard similarity of each pair (a, b)."""
     def run(batches):
         for batch in batches:
-            near = [_jaccard(x.as_py(), y.as_py()) for x, y in zip(batch.column("va"), batch.column("vb"))]
+            near = [_jaccard(_unpacked(x.as_py()), _unpacked(y.as_py())) for x, y in zip(batch.column("va"), batch.column("vb"))]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.float64())],
                                              names=["a", "b", "near"])
 
@@ -174,9 +185,14 @@ def _links_between(queries: pa.Table, rows: pa.Table) -> pa.Table:
     columns = ("text_id", "component", "near", "vector")
     ids, component, near, vector = (rows.column(c).to_pylist() for c in columns)
     component, near = np.array(component, np.int64), np.array(near, np.float64)
+    vector = [_unpacked(packed) for packed in vector]
+    total = np.array([weight for *_, weight in vector])
     for own, mine, to_pivot, packed in zip(*(queries.column(c).to_pylist() for c in columns)):
-        for i in np.flatnonzero((component != mine) & (np.abs(near - to_pivot) <= 1 - SIMILAR + 1e-6)):
-            like = _jaccard(packed, vector[i])
+        asked = _unpacked(packed)
+        # What two texts share weighs no more than the lighter one.
+        heavy_enough = np.minimum(total, asked[2]) >= (SIMILAR - 1e-6) * np.maximum(total, asked[2])
+        for i in np.flatnonzero((component != mine) & heavy_enough & (np.abs(near - to_pivot) <= 1 - SIMILAR + 1e-6)):
+            like = _jaccard(asked, vector[i])
             if like >= SIMILAR:
                 links.append((own, ids[i], like))
     a, b, like = zip(*links) if links else ((), (), ())
@@ -212,17 +228,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = _compare(members.where("text_id != pivot").select(F.col("pivot").alias("a"), F.col("text_id").alias("b"))
                      .distinct(), vectors)
-    placed = (members.join(_classes(first), "text_id", "left")
+    # Pivots have been compared with all texts of their buckets, so only the others can hold unknown links.
+    placed = (members.where("text_id != pivot").join(_classes(first), "text_id", "left")
               .withColumn("component", F.coalesce("component", "text_id"))
-              .join(first.select(F.col("a").alias("pivot"), F.col("b").alias("text_id"), "near"),
-                    ["pivot", "text_id"], "left").where("text_id != pivot OR near IS NULL").checkpoint())
+              .join(first.select(F.col("a").alias("pivot"), F.col("b").alias("text_id"), "near"), ["pivot", "text_id"])
+              .checkpoint())
     main = (placed.groupBy(*bucket, "component").count()
             .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"),
                                   F.sum("count").alias("size"))
             .where("n > 1").select(*bucket, F.col("main.component").alias("main"),
                                    F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
                                    F.ceil((F.col("size") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
-    left = (placed.where("text_id != pivot").join(main, bucket)
+    left = (placed.join(main, bucket)
             .join(vectors.withColumnRenamed("doc_id", "text_id"), "text_id")
             .select(*bucket, "text_id", "component", "near", "vector", "blocks", "query_blocks",
                     (F.col("component") != F.col("main")).alias("apart")).checkpoint())

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Bytes that are hashed at once, which take about fifty times their size.
-HASHED_BYTES = 1 << 19
+#: Bytes that are hashed at once.  They take about fifty times their size, which a processor's cache should hold.
+HASHED_BYTES = 1 << 15
 SPACES = (9, 10, 11, 12, 13, 32)
 
 _BASE = np.uint64(0x9E3779B97F4A7C1B)
@@ -218,3 +218,14 @@ def phrase_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarr
     whole = np.flatnonzero(words.doc[size - 1:] == words.doc[:len(words.doc) - size + 1]
                            if len(words.doc) >= size else np.zeros(0, bool))
     return mix(_span_sums(hashes, whole, whole + size)), whole
+
+
+def order_in_texts(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The order by text, then by ``key``; what is equal stays in place.  Sorting each text by itself
+    is several times faster than sorting a whole slice."""
+    order = np.argsort(doc, kind="stable")
+    key = key[order]
+    cuts = [*np.flatnonzero(np.diff(doc[order], prepend=-1)).tolist(), len(doc)]
+    for low, high in zip(cuts, cuts[1:]):
+        order[low:high] = order[low:high][np.argsort(key[low:high], kind="stable")]
+    return order

@@ -106,6 +106,22 @@ def test_texts_that_stay_apart_are_compared_in_bounded_blocks(spark, monkeypatch
     assert sizes.value and max(sizes.value) <= 40
 
 
+def test_two_texts_of_a_bucket_are_compared_once(spark, monkeypatch):
+    compare, calls = near_duplicates._links_between, spark.sparkContext.accumulator(0)
+
+    def watched(queries, rows):
+        calls.add(1)
+        return compare(queries, rows)
+
+    monkeypatch.setattr(near_duplicates, "_links_between", watched)
+    # The texts of a pair share about two thirds, enough to meet in a bucket but not for a link.
+    pairs = [(text_of(i, 200), text_of(100 + i, 40), text_of(200 + i, 40)) for i in range(20)]
+    rows = [(2 * i + side, f"{shared} {own[side]}") for i, (shared, *own) in enumerate(pairs) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i for i in range(40)}
+    assert calls.value == 0
+
+
 def test_draws_agree_as_often_as_weighted_jaccard_says():
     random = np.random.default_rng(3)
     shingle = np.sort(random.integers(0, 2**63, 200).astype(np.uint64))

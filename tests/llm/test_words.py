@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from termtally.llm.words import letters_of, phrase_hashes, word_hashes, words_of
+from termtally.llm.words import letters_of, order_in_texts, phrase_hashes, word_hashes, words_of
 
 
 def _pattern(steps, a="a", b="b"):
@@ -35,3 +35,10 @@ def test_letters_of_a_text_stay_the_same_after_any_other():
     assert letters(texts) == [letters([t])[0] for t in texts]
     assert letters([" Abc"]) == [b" abc"]
     assert np.array_equal(letters_of(pa.array([], pa.large_string()))[1], [0])
+
+
+def test_order_in_texts_keeps_equal_keys_in_place():
+    pick = np.random.default_rng(1)
+    for doc in (np.sort(pick.integers(0, 9, 500)), np.append(np.arange(50), pick.integers(0, 50, 9)), np.zeros(0, int)):
+        key = pick.integers(0, 20, len(doc)).astype(np.uint64)
+        assert order_in_texts(doc, key).tolist() == np.lexsort((key, doc)).tolist()
