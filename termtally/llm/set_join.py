Sort shingles text by text and skip settled buckets in op12_ngram_jaccard_join

Symptom: op12_ngram_jaccard_join spends much of its Python time on sorting shingles and on comparing buckets.
Evidence: Whole slices were sorted at once, twice for each text. On 0.10 GB, 7,601 groups were sent to the comparison, most of them from buckets whose only open pairs had been compared with the hub before.
Fix: Shingles are sorted within each text, and buckets in which nothing is left to compare are dropped first. Sets, sizes and components stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 760 -> 611 s, shuffle 1.18 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8556 -> 4789 s, shuffle 23.75 -> 21.45 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 34.29 GB, longest task 63 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 730 -> 604 s, shuffle 1.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.16 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtally.llm.words import in_small_batches, mix, phrase_hashes, slices, word_hashes, words_of
+from termtally.llm.words import in_small_batches, mix, order_in_texts, phrase_hashes, slices, word_hashes, words_of
 from termtally.operators.components import bipartite_components
 from termtally.session import new_work_dir
 
@@ -62,7 +62,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         for i in range(n):
             whole = mix(whole + hashes[words.first[brief] + i])
         row, shingle = np.append(row, brief), np.append(shingle, whole)
-    order = np.lexsort((shingle, row))
+    order = order_in_texts(row, shingle)
     row, shingle = row[order], shingle[order]
     first = np.append(True, (row[1:] != row[:-1]) | (shingle[1:] != shingle[:-1]))[:len(row)]
     return row[first], shingle[first]
@@ -109,7 +109,7 @@ def _per_document(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
 def _prefixes(docs: DataFrame, frequencies, size: int, percent: int) -> DataFrame:
     """Key, prefix and parity bitmap of each document's set."""
     def make(row, items, cuts):
-        ordered = items[np.lexsort((items, frequencies.value[_slot(items)], row))].view(np.int64)
+        ordered = items[order_in_texts(row, frequencies.value[_slot(items)])].view(np.int64)
         n = np.diff(cuts)
         ends = cuts[:-1] + np.where(n > 0, n + percent * n // -100 + 1, 0)
         return [pa.array([ordered[low:high] for low, high in zip(cuts, ends)], pa.list_(pa.int64())),
@@ -288,8 +288,9 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     chosen = shared.groupBy("hub", "held", "x", "y").agg(F.min(F.struct(*bucket)).alias("b")).select("b.*", "hub")
     buckets = saved(banded.join(chosen, bucket).select(*bucket, "hub", "group"), "buckets")
     # The sets of one group are a bucket too.
-    crowds = buckets.select(*bucket, "group").unionByName(
-        members.where("id = group AND sets > 1").select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"), "group"))
+    crowds = buckets.unionByName(
+        members.where("id = group AND sets > 1").select(F.col("group").alias("item"), F.lit(-1).cast("long").alias("band"),
+                                                        F.col("group").alias("hub"), "group"))
 
     def whole(ids: DataFrame, name: str) -> DataFrame:
         wanted = saved(ids.distinct().join(sets.select("id", "doc_id", "key", "key2"), "id"), f"{name}_ids")
@@ -304,13 +305,19 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     placed = saved(members.join(_components(first), "id", "left")
                    .select("group", "id", F.coalesce("component", "id").alias("component")), "placed")
 
-    parts = (crowds.join(placed, "group").groupBy(*bucket, "component").count()
-             .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("components"),
-                                   F.sum("count").alias("held")).where("components > 1")
+    # A hub has been compared with the first set of each group and with all of its own.  Where a bucket
+    # has no others, only components besides the hub can still hold links.
+    parts = (crowds.join(placed, "group").groupBy(*bucket, "component")
+             .agg(F.count("*").alias("count"), F.bool_or(F.expr("id != hub")).alias("besides"),
+                  F.bool_or(F.expr("id != group AND group != hub")).alias("unseen"))
+             .groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("held"),
+                                   F.count_if(F.col("besides")).alias("besides"), F.count("*").alias("components"),
+                                   F.bool_or("unseen").alias("unseen"))
+             .where("components > 1 AND (unseen OR besides > 1)")
              .select(*bucket, F.col("main.component").alias("main"),
                      F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks"),
                      F.ceil((F.col("held") - F.col("main.count")) / BLOCK).cast("int").alias("query_blocks")))
-    unsettled = saved(crowds.join(parts, bucket).join(placed, "group").join(bitmaps, "id"), "unsettled")
+    unsettled = saved(crowds.drop("hub").join(parts, bucket).join(placed, "group").join(bitmaps, "id"), "unsettled")
     near = saved(_in_blocks(unsettled, _with_partner(percent), "item long, band long, id long").distinct(), "near")
     compared = saved(unsettled.join(near, [*bucket, "id"]).join(whole(near.select("id"), "near_sets"), "id"), "compared")
     late = saved(_in_blocks(compared, _connections(percent), "a long, b long"), "late_links")

@@ -66,6 +66,25 @@ def test_no_documents(spark):
     assert set_join.linked_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_hubs_are_not_compared_again(spark, monkeypatch):
+    made, calls = set_join._with_partner, spark.sparkContext.accumulator(0)
+
+    def watched(percent):
+        find = made(percent)
+
+        def counted(queries, rows):
+            calls.add(1)
+            return find(queries, rows)
+        return counted
+
+    monkeypatch.setattr(set_join, "_with_partner", watched)
+    words = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    # Two documents of a pair share 50 of 64 shingles, enough to meet but not for a link.
+    rows = [(2 * i + side, words(1_000 * i + 7 * side, 1_000 * i + 60 + 7 * side)) for i in range(20) for side in (0, 1)]
+    assert _got(set_join.linked_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == _expected(rows)
+    assert calls.value == 0
+
+
 def test_long_sets_are_told_apart_without_their_items(spark):
     pick = np.random.default_rng(5)
     some = lambda n: pick.integers(0, 1 << 63, n).astype(np.uint64)
